@@ -67,62 +67,62 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     per_chunk = rows_per_chunk or int(spark.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
     key_cols = [F.col(k) for k in keys]
 
-    base = df.withColumn("_k", F.struct(*key_cols) if keys else F.lit(0))
+    base = df.withColumn("__k", F.struct(*key_cols) if keys else F.lit(0))
     for out, src in lags.items():
-        base = base.withColumn(f"_lv_{out}", F.col(src))
+        base = base.withColumn(f"__lv_{out}", F.col(src))
     for r in running:
-        base = base.withColumn(f"_rv_{r.name}", r.expr)
+        base = base.withColumn(f"__rv_{r.name}", r.expr)
     for i, c in enumerate(order_cols):
-        base = base.withColumn(f"_o{i}", c)
-    onames = [f"_o{i}" for i in range(len(order_cols))]
+        base = base.withColumn(f"__o{i}", c)
+    onames = [f"__o{i}" for i in range(len(order_cols))]
 
     # Statistics of hot keys only: at most (total rows / per_chunk) rows.
-    hot = (base.groupBy("_k")
-           .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_o0").alias("_lo"), F.max("_o0").alias("_hi"))
-           .where(F.col("_cnt") > per_chunk)
-           .select("_k", "_lo", ((F.col("_hi") - F.col("_lo") + 1).cast("double")
-                                 / F.ceil(F.col("_cnt") / per_chunk)).alias("_width")))
-    chunked = (base.join(F.broadcast(hot), on="_k", how="left")
-               .withColumn("_chunk", F.coalesce(
-                   F.floor((F.col("_o0") - F.col("_lo")) / F.col("_width")), F.lit(0)).cast("bigint"))
-               .drop("_lo", "_width"))
-    wkeys = ["_k", "_chunk"]
+    hot = (base.groupBy("__k")
+           .agg(F.count(F.lit(1)).alias("__cnt"), F.min("__o0").alias("__lo"), F.max("__o0").alias("__hi"))
+           .where(F.col("__cnt") > per_chunk)
+           .select("__k", "__lo", ((F.col("__hi") - F.col("__lo") + 1).cast("double")
+                                 / F.ceil(F.col("__cnt") / per_chunk)).alias("__width")))
+    chunked = (base.join(F.broadcast(hot), on="__k", how="left")
+               .withColumn("__chunk", F.coalesce(
+                   F.floor((F.col("__o0") - F.col("__lo")) / F.col("__width")), F.lit(0)).cast("bigint"))
+               .drop("__lo", "__width"))
+    wkeys = ["__k", "__chunk"]
     w = Window.partitionBy(*wkeys).orderBy(*onames)
     frames = {
         "rows": w.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "range": w.rangeBetween(Window.unboundedPreceding, Window.currentRow),
         "before": w.rangeBetween(Window.unboundedPreceding, -1),
     }
-    local = chunked.withColumn("_lpos", F.row_number().over(w) - 1)
+    local = chunked.withColumn("__lpos", F.row_number().over(w) - 1)
     for out in lags:
-        local = local.withColumn(f"_lag_{out}", F.lag(f"_lv_{out}").over(w))
+        local = local.withColumn(f"__lag_{out}", F.lag(f"__lv_{out}").over(w))
     for r in running:
-        local = local.withColumn(f"_run_{r.name}", _AGGS[r.func](f"_rv_{r.name}").over(frames[r.frame]))
+        local = local.withColumn(f"__run_{r.name}", _AGGS[r.func](f"__rv_{r.name}").over(frames[r.frame]))
 
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs = [F.count(F.lit(1)).alias("__n")]
     if lags:
-        last = F.struct(*[F.col(f"_lv_{o}").alias(o) for o in lags])
-        aggs.append(F.max_by(last, F.struct(*onames)).alias("_last"))
+        last = F.struct(*[F.col(f"__lv_{o}").alias(o) for o in lags])
+        aggs.append(F.max_by(last, F.struct(*onames)).alias("__last"))
     for r in running:
-        aggs.append(_AGGS[r.func](f"_rv_{r.name}").alias(f"_tot_{r.name}"))
+        aggs.append(_AGGS[r.func](f"__rv_{r.name}").alias(f"__tot_{r.name}"))
     summary = chunked.groupBy(*wkeys).agg(*aggs)
-    sw = Window.partitionBy("_k").orderBy("_chunk")
+    sw = Window.partitionBy("__k").orderBy("__chunk")
     before = sw.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         *wkeys,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        *([F.lag("_last").over(sw).alias("_prev")] if lags else []),
-        *[_AGGS[r.func](f"_tot_{r.name}").over(before).alias(f"_pre_{r.name}") for r in running],
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
+        *([F.lag("__last").over(sw).alias("__prev")] if lags else []),
+        *[_AGGS[r.func](f"__tot_{r.name}").over(before).alias(f"__pre_{r.name}") for r in running],
     )
     out = local.join(summary, on=wkeys, how="inner")
 
     if position:
-        out = out.withColumn(position, (F.col("_lpos") + F.col("_off")).cast("bigint"))
+        out = out.withColumn(position, (F.col("__lpos") + F.col("__off")).cast("bigint"))
     for name in lags:
-        out = out.withColumn(name, F.when(F.col("_lpos") == 0, F.col("_prev")[name])
-                             .otherwise(F.col(f"_lag_{name}")))
+        out = out.withColumn(name, F.when(F.col("__lpos") == 0, F.col("__prev")[name])
+                             .otherwise(F.col(f"__lag_{name}")))
     for r in running:
-        pre, cur = F.col(f"_pre_{r.name}"), F.col(f"_run_{r.name}")
+        pre, cur = F.col(f"__pre_{r.name}"), F.col(f"__run_{r.name}")
         if r.func == "sum":
             value = (F.when(pre.isNull(), cur).when(cur.isNull(), pre).otherwise(pre + cur))
         elif r.func == "max":
@@ -130,5 +130,5 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
         else:
             value = F.least(pre, cur)
         out = out.withColumn(r.name, value)
-    internal = [c for c in out.columns if c.startswith("_") and c not in df.columns]
-    return out.drop(*internal)
+    outputs = set(df.columns) | set(lags) | {r.name for r in running} | ({position} if position else set())
+    return out.drop(*[c for c in out.columns if c not in outputs])
