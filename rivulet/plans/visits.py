@@ -134,8 +134,15 @@ def visit_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     is the checkpointed stream that writes each row exactly once across restarts.
     """
     out = new_output_dir(spark, "visit_history")
-    visits(spark, data_dir).write.partitionBy("visit_date").parquet(out)
-    return spark.read.parquet(out).select(*VISIT_COLUMNS)
+    source = visits(spark, data_dir)
+    source.write.partitionBy("visit_date").parquet(out)
+    return read_history(spark, out, source.schema)
+
+
+def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of a visit table partitioned by visit date, typed as the source
+    (partition values are not re-typed from their folder names)."""
+    return spark.read.schema(schema).parquet(path).select(*VISIT_COLUMNS)
 
 
 def visit_dedup_ttl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,12 +145,13 @@ def test_written_outputs_round_trip(spark, data_root, folder):
     lines = sorted(_pdf(data_dir, "text_lines")["line"])
     assert sorted(r.value for r in text.text_export(spark, data_dir).collect()) == lines
     pdf = _pdf(data_dir, "page_visits")
+    source = visits.visits(spark, data_dir)
     for job in (visits.visit_history_table, visits.observed_visit_count):
         out = job(spark, data_dir)
-        assert out.columns == visits.VISIT_COLUMNS
+        assert out.schema == source.schema
         assert out.count() == len(pdf)
+        assert out.exceptAll(source).count() == 0 and source.exceptAll(out).count() == 0
     assert spark.conf.get("rivulet.metrics.passed_visits") == str(len(pdf))
-    assert out.exceptAll(visits.visits(spark, data_dir)).count() == 0
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
