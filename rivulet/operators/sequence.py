@@ -5,8 +5,9 @@ one hot key would hold its whole share of the data in a single task. Here a
 key with more than ``rows_per_chunk`` rows is cut into contiguous chunks: equal
 slices of its first order column, about ``rows_per_chunk`` rows each when the
 values spread evenly. Each chunk is scanned with an ordinary window; a small
-per-chunk summary (row count, last row, chunk totals) is then scanned per key
-and joined back to carry values across chunk borders.
+per-chunk summary of the hot keys (row count, last row, chunk totals) is then
+scanned per key and broadcast back to carry values across chunk borders; rows
+of other keys need no carry, so a scan costs one shuffle of the rows.
 
 The chunk of a row depends only on its values, so every branch of the plan
 agrees on it, also when a lost task is recomputed. The per-key statistics
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 # Session setting that overrides the chunk size of ordered scans.
 ROWS_PER_CHUNK_CONF = "rivulet.scan.rowsPerChunk"
-DEFAULT_ROWS_PER_CHUNK = 2_000_000
+DEFAULT_ROWS_PER_CHUNK = 250_000
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -83,6 +84,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
            .select("__k", "__lo", ((F.col("__hi") - F.col("__lo") + 1).cast("double")
                                  / F.ceil(F.col("__cnt") / per_chunk)).alias("__width")))
     chunked = (base.join(F.broadcast(hot), on="__k", how="left")
+               .withColumn("__hot", F.col("__lo").isNotNull())
                .withColumn("__chunk", F.coalesce(
                    F.floor((F.col("__o0") - F.col("__lo")) / F.col("__width")), F.lit(0)).cast("bigint"))
                .drop("__lo", "__width"))
@@ -99,13 +101,15 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     for r in running:
         local = local.withColumn(f"__run_{r.name}", _AGGS[r.func](f"__rv_{r.name}").over(frames[r.frame]))
 
+    # Carries across chunk borders exist only for hot keys; their summary has
+    # at most about 2 * total / per_chunk rows, so it is broadcast.
     aggs = [F.count(F.lit(1)).alias("__n")]
     if lags:
         last = F.struct(*[F.col(f"__lv_{o}").alias(o) for o in lags])
         aggs.append(F.max_by(last, F.struct(*onames)).alias("__last"))
     for r in running:
         aggs.append(_AGGS[r.func](f"__rv_{r.name}").alias(f"__tot_{r.name}"))
-    summary = chunked.groupBy(*wkeys).agg(*aggs)
+    summary = chunked.where(F.col("__hot")).groupBy(*wkeys).agg(*aggs)
     sw = Window.partitionBy("__k").orderBy("__chunk")
     before = sw.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
@@ -114,7 +118,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
         *([F.lag("__last").over(sw).alias("__prev")] if lags else []),
         *[_AGGS[r.func](f"__tot_{r.name}").over(before).alias(f"__pre_{r.name}") for r in running],
     )
-    out = local.join(summary, on=wkeys, how="inner")
+    out = (local.join(F.broadcast(summary), on=wkeys, how="left")
+           .withColumn("__off", F.coalesce(F.col("__off"), F.lit(0))))
 
     if position:
         out = out.withColumn(position, (F.col("__lpos") + F.col("__off")).cast("bigint"))
