@@ -23,18 +23,42 @@ COMMA = ","
 MODES = ("lower", "keep_case", "comma")
 
 
+def trim_trailing_empty(parts: Column, text: Column) -> Column:
+    """``parts`` (a split of ``text`` that keeps every token) without trailing
+    empty tokens; an empty ``text`` keeps its one empty token."""
+    # 1-based position, counted from the end, of the last non-empty token
+    last = F.array_position(F.transform(F.reverse(parts), lambda t: t != F.lit("")), True)
+    kept = F.when(last == 0, F.array().cast("array<string>")).otherwise(
+        F.slice(parts, 1, F.size(parts) - last + 1))
+    return F.when(text == F.lit(""), F.array(F.lit(""))).otherwise(kept)
+
+
 def split_trimmed(text: Column, pattern: str) -> Column:
     """Split ``text`` at ``pattern`` and drop trailing empty tokens.
 
     An empty string gives one empty token; a string made only of separators
     gives no token. Everything else, leading empty tokens included, is kept.
     """
-    parts = F.split(text, pattern, -1)
-    # 1-based position, counted from the end, of the last non-empty token
-    last = F.array_position(F.transform(F.reverse(parts), lambda t: t != F.lit("")), True)
-    kept = F.when(last == 0, F.array().cast("array<string>")).otherwise(
-        F.slice(parts, 1, F.size(parts) - last + 1))
-    return F.when(text == F.lit(""), F.array(F.lit(""))).otherwise(kept)
+    return trim_trailing_empty(F.split(text, pattern, -1), text)
+
+
+def raw_parts(text: Column, mode: str) -> Column:
+    """The untrimmed split of ``text`` for ``mode`` (lower-cased for ``lower``)."""
+    if mode == "lower":
+        return F.split(F.lower(text), WORD_SEPARATORS, -1)
+    if mode == "keep_case":
+        return F.split(text, WORD_SEPARATORS, -1)
+    if mode == "comma":
+        return F.split(text, COMMA, -1)
+    raise ValueError(f"unknown tokenizing mode {mode!r}; expected one of {MODES}")
+
+
+def tokens_from_parts(parts: Column, text: Column, mode: str) -> Column:
+    """Tokens from :func:`raw_parts`; computing the parts in an earlier
+    projection runs the regular-expression split once per line."""
+    if mode == "lower":
+        return F.filter(parts, lambda t: t != F.lit(""))
+    return trim_trailing_empty(parts, text)
 
 
 def tokens(text: Column, mode: str) -> Column:

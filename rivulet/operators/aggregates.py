@@ -20,11 +20,13 @@ def distinct_count(df: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
 
 def approx_distinct_count(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                          rsd: float = 0.01) -> DataFrame:
+                          rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null ``value`` per group.
 
-    Each group keeps a fixed-size sketch; ``rsd`` is the relative standard
-    deviation (0.01 keeps five standard deviations inside a 5% error bound).
+    Each group keeps a fixed-size sketch (8,192 registers at the default);
+    ``rsd`` is the relative standard deviation, so a 5% error bound lies more
+    than four standard deviations out. Small groups are counted almost
+    exactly by the sketch's linear-counting range.
     """
     return df.groupBy(*keys).agg(F.approx_count_distinct(F.col(value), rsd).alias(name))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import MODES, tokens
+from rivulet.functions.text import MODES, raw_parts, tokens_from_parts
 from rivulet.functions.time import utc_day
 from rivulet.operators.aggregates import heavy_hitters, top_k_per_group
 from rivulet.operators.batches import threshold_batches as cut_batches
@@ -25,7 +25,9 @@ def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_tokens(lines: DataFrame, mode: str) -> DataFrame:
     """``line_id, ts_ms, pos, token`` for one tokenizing mode."""
-    return lines.select("line_id", "ts_ms", F.posexplode(tokens(F.col("line"), mode)).alias("pos", "token"))
+    split = lines.select("line_id", "ts_ms", "line", raw_parts(F.col("line"), mode).alias("_parts"))
+    return split.select("line_id", "ts_ms", F.posexplode(
+        tokens_from_parts(F.col("_parts"), F.col("line"), mode)).alias("pos", "token"))
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
