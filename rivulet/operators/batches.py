@@ -17,9 +17,7 @@ def threshold_batches(df: DataFrame, order: Sequence[str | Column], size: int) -
     batches holding ``size`` records; the last, shorter batch is pending.
     """
     positioned = ordered_scan(df, [], order, position="_pos")
-    # One row: the number of records in full batches.
-    full = df.agg((F.floor(F.count(F.lit(1)) / size) * size).alias("_full"))
-    return (positioned.join(F.broadcast(full), how="inner")
-            .withColumn("batch_no", F.floor(F.col("_pos") / size).cast("bigint"))
-            .withColumn("released", F.col("_pos") < F.col("_full"))
-            .drop("_pos", "_full"))
+    full = df.count() // size * size   # records in full batches
+    return (positioned.withColumn("batch_no", F.floor(F.col("_pos") / size).cast("bigint"))
+            .withColumn("released", F.col("_pos") < F.lit(full))
+            .drop("_pos"))

@@ -18,6 +18,7 @@ chunk, so frames that include ties stay exact.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -77,14 +78,23 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
         base = base.withColumn(f"__o{i}", c)
     onames = [f"__o{i}" for i in range(len(order_cols))]
 
-    # Statistics of hot keys only: at most (total rows / per_chunk) rows.
-    hot = (base.groupBy("__k")
-           .agg(F.count(F.lit(1)).alias("__cnt"), F.min("__o0").alias("__lo"), F.max("__o0").alias("__hi"))
-           .where(F.col("__cnt") > per_chunk)
-           .select("__k", "__lo", ((F.col("__hi") - F.col("__lo") + 1).cast("double")
-                                 / F.ceil(F.col("__cnt") / per_chunk)).alias("__width")))
-    chunked = (base.join(F.broadcast(hot), on="__k", how="left")
-               .withColumn("__hot", F.col("__lo").isNotNull())
+    hot_seq = False
+    if keys:
+        # Statistics of hot keys only: at most (total rows / per_chunk) rows.
+        hot = (base.groupBy("__k")
+               .agg(F.count(F.lit(1)).alias("__cnt"), F.min("__o0").alias("__lo"), F.max("__o0").alias("__hi"))
+               .where(F.col("__cnt") > per_chunk)
+               .select("__k", "__lo", ((F.col("__hi") - F.col("__lo") + 1).cast("double")
+                                      / F.ceil(F.col("__cnt") / per_chunk)).alias("__width")))
+        chunked = base.join(F.broadcast(hot), on="__k", how="left")
+    else:
+        # One sequence: its statistics are three numbers.
+        stats = base.agg(F.count(F.lit(1)).alias("n"), F.min("__o0").alias("lo"), F.max("__o0").alias("hi")).first()
+        hot_seq = stats["n"] > per_chunk
+        width = (stats["hi"] - stats["lo"] + 1) / math.ceil(stats["n"] / per_chunk) if hot_seq else None
+        chunked = base.select("*", F.lit(stats["lo"] if hot_seq else None).cast("bigint").alias("__lo"),
+                              F.lit(width).cast("double").alias("__width"))
+    chunked = (chunked.withColumn("__hot", F.col("__lo").isNotNull())
                .withColumn("__chunk", F.coalesce(
                    F.floor((F.col("__o0") - F.col("__lo")) / F.col("__width")), F.lit(0)).cast("bigint"))
                .drop("__lo", "__width"))
@@ -113,13 +123,22 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     sw = Window.partitionBy("__k").orderBy("__chunk")
     before = sw.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
-        *wkeys,
+        *(wkeys if keys else ["__chunk"]),
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
         *([F.lag("__last").over(sw).alias("__prev")] if lags else []),
         *[_AGGS[r.func](f"__tot_{r.name}").over(before).alias(f"__pre_{r.name}") for r in running],
     )
-    out = (local.join(F.broadcast(summary), on=wkeys, how="left")
-           .withColumn("__off", F.coalesce(F.col("__off"), F.lit(0))))
+    if keys or hot_seq:
+        out = (local.join(F.broadcast(summary), on=wkeys if keys else ["__chunk"], how="left")
+               .withColumn("__off", F.coalesce(F.col("__off"), F.lit(0))))
+    else:
+        # A single sequence in one chunk has nothing to carry.
+        out = local.withColumn("__off", F.lit(0))
+        if lags:
+            out = out.withColumn("__prev", F.lit(None).cast(
+                local.select(F.struct(*[F.col(f"__lv_{o}").alias(o) for o in lags])).schema[0].dataType))
+        for r in running:
+            out = out.withColumn(f"__pre_{r.name}", F.lit(None).cast(local.schema[f"__run_{r.name}"].dataType))
 
     if position:
         out = out.withColumn(position, (F.col("__lpos") + F.col("__off")).cast("bigint"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.parse import delimited_fields, strict_int
-from rivulet.operators.joins import broadcast_if_small
 from rivulet.operators.patterns import next_match
 from rivulet.operators.sequence import ordered_scan
 from rivulet.session import read_table
@@ -56,16 +55,15 @@ def pattern_next(spark: SparkSession, data_dir: str) -> DataFrame:
 def broadcast_element_prefix(spark: SparkSession, data_dir: str, position: int = 1) -> DataFrame:
     """Every pattern line prefixed with element ``position`` of the sorted rule ids.
 
-    The side list is ranked with a distributed scan and only the chosen
-    element is broadcast.
+    The side list is ranked with a distributed scan; the one chosen element is
+    read as a value and shipped to the tasks inside the plan.
     """
     rules = read_table(spark, data_dir, "alert_rules").select("rule_id")
     ranked = ordered_scan(rules, [], ["rule_id"], position="_pos")
-    chosen = ranked.where(F.col("_pos") == position).select(F.col("rule_id").alias("_element"),
-                                                            F.lit(0).alias("_one"))
-    lines = read_table(spark, data_dir, "pattern_lines").withColumn("_one", F.lit(0))
-    joined = lines.join(broadcast_if_small(chosen, 1), "_one", "left")
-    return joined.select("seq", F.concat(F.col("_element").cast("string"), F.col("line")).alias("value"))
+    chosen = ranked.where(F.col("_pos") == position).select("rule_id").first()
+    element = F.lit(None if chosen is None else str(chosen["rule_id"])).cast("string")
+    lines = read_table(spark, data_dir, "pattern_lines")
+    return lines.select("seq", F.concat(element, F.col("line")).alias("value"))
 
 
 BROADCAST_ELEMENT_PREFIX_SQL = """
