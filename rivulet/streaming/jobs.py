@@ -142,3 +142,71 @@ def run_dedup_ttl(spark: SparkSession, source: str, out_dir: str, checkpoint: st
         GroupStateTimeout.NoTimeout)
     return _run(kept.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
                 checkpoint, available_now, "1 minute")
+
+
+def run_hourly_page_views(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
+                          available_now: bool = True):
+    """Distinct visits per page and event-time hour; late rows still count.
+
+    Visit ids already seen in a (window, page) are remembered, so redeliveries
+    count once; the changed window counts are set in the store per batch.
+    """
+    schema = spark.read.parquet(source).schema
+    visits = stream_folder(spark, source, schema)
+    start = F.floor(F.col("event_ms") / 3_600_000).cast("bigint") * 3_600_000
+    counts = (visits.withColumn("_start", start)
+              .dropDuplicates(["_start", "page_id", "visit_id"])
+              .groupBy("_start", "page_id").agg(F.count(F.lit(1)).alias("views"))
+              .select(F.timestamp_millis("_start").alias("window_start"),
+                      F.timestamp_millis(F.col("_start") + 3_600_000).alias("window_end"), "page_id", "views"))
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store_dir)),
+                checkpoint, available_now, "1 minute")
+
+
+def run_event_time_windows(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                           allowance: str = "10 seconds", available_now: bool = True):
+    """Visits per app in one-minute event-time windows, appended when closed.
+
+    Spark's watermark trails the greatest event time of earlier micro-batches
+    by ``allowance``; rows behind it are dropped and closed windows are
+    written once. (The batch job applies the same rule per row.)
+    """
+    schema = spark.read.parquet(source).schema
+    visits = stream_folder(spark, source, schema).withColumn("event_ts", F.timestamp_millis("event_ms"))
+    counts = (visits.withWatermark("event_ts", allowance)
+              .groupBy("app_id", F.window("event_ts", "1 minute"))
+              .agg(F.count(F.lit(1)).alias("views"))
+              .select("app_id", F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), "views"))
+    return _run(counts.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+                checkpoint, available_now, "1 minute")
+
+
+def run_sliding_word_count(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
+                           available_now: bool = True):
+    """Comma-separated words in 2-second windows sliding every second."""
+    schema = spark.read.parquet(source).schema
+    lines = stream_folder(spark, source, schema)
+    counts = (lines.select(F.timestamp_millis("ts_ms").alias("ts"),
+                           F.explode(tokens(F.col("line"), "comma")).alias("word"))
+              .groupBy(F.window("ts", "2 seconds", "1 second"), "word").agg(F.count(F.lit(1)).alias("count"))
+              .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      "word", "count"))
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store_dir)),
+                checkpoint, available_now, "10 seconds")
+
+
+def run_host_usage_per_minute(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
+                              available_now: bool = True):
+    """Count, mean and maximum used percentage per host and event-time minute."""
+    schema = spark.read.parquet(source).schema
+    points = stream_folder(spark, source, schema)
+    host = F.try_element_at(F.col("tags"), F.lit("host_ip"))
+    pct = F.try_element_at(F.col("fields"), F.lit("usedPercent"))
+    counts = (points.select(host.alias("host_ip"), F.timestamp_millis(
+                  F.floor(F.col("ts_ms") / 60_000).cast("bigint") * 60_000).alias("window_start"), pct.alias("pct"))
+              .where(F.col("host_ip").isNotNull() & F.col("pct").isNotNull())
+              .groupBy("host_ip", "window_start")
+              .agg(F.count(F.lit(1)).alias("points"), F.avg("pct").alias("avg_pct"), F.max("pct").alias("max_pct")))
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store_dir)),
+                checkpoint, available_now, "1 minute")

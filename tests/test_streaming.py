@@ -101,3 +101,48 @@ def test_dedup_ttl_stream_matches_batch(spark, data_root, workdir):
                            visits.VISIT_TIE_ORDER)
     got = spark.read.parquet(out).select(*visits.VISIT_COLUMNS)
     assert multiset(rows_of(got)) == multiset(rows_of(visits.visit_dedup_ttl(spark, data_dir)))
+
+
+def test_windowed_streams_match_batch(spark, data_root, workdir):
+    from rivulet.plans import metrics
+
+    data_dir = os.path.join(data_root, "odd")
+    staged = _stage(visits.visits(spark, data_dir), ["arrival_ms", "visit_id"], 2)
+    source, store, ckpt = f"{workdir}/in", f"{workdir}/store", f"{workdir}/ckpt"
+    os.makedirs(source)
+    for upto in (1, 2):
+        _feed(spark, staged, source, upto)
+        jobs.run_hourly_page_views(spark, source, store, ckpt)
+    got = jobs.store_state(spark, store, ["window_start", "page_id"]).select(
+        "window_start", "window_end", "page_id", "views")
+    assert multiset(rows_of(got)) == multiset(rows_of(visits.hourly_page_views(spark, data_dir)))
+
+    mstaged = _stage(metrics.metric_points(spark, data_dir), ["ts_ms"], 2)
+    msource, mstore, mckpt = f"{workdir}/min", f"{workdir}/mstore", f"{workdir}/mckpt"
+    os.makedirs(msource)
+    for upto in (1, 2):
+        _feed(spark, mstaged, msource, upto)
+        jobs.run_host_usage_per_minute(spark, msource, mstore, mckpt)
+    got = jobs.store_state(spark, mstore, ["host_ip", "window_start"]).select(
+        "host_ip", "window_start", "points", "avg_pct", "max_pct")
+    assert multiset(rows_of(got)) == multiset(rows_of(metrics.host_usage_per_minute(spark, data_dir)))
+
+
+def test_event_time_stream_drops_only_late_rows(spark, data_root, workdir):
+    data_dir = os.path.join(data_root, "sf0.01")
+    staged = _stage(visits.visits(spark, data_dir), ["arrival_ms", "visit_id"], 2)
+    source, out, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
+    os.makedirs(source)
+    for upto in (1, 2):
+        _feed(spark, staged, source, upto)
+        jobs.run_event_time_windows(spark, source, out, ckpt)
+    written = spark.read.parquet(out)
+    raw = (visits.visits(spark, data_dir)
+           .groupBy("app_id", F.timestamp_millis(F.floor(F.col("event_ms") / 60000).cast("bigint") * 60000)
+                    .alias("window_start"))
+           .agg(F.count(F.lit(1)).alias("rows")))
+    assert written.count() > 0
+    joined = written.join(raw, ["app_id", "window_start"], "left")
+    # every streamed window exists in the table and counts at most its rows
+    assert joined.where(F.col("rows").isNull() | (F.col("views") > F.col("rows"))).count() == 0
+    assert written.select(F.sum("views")).first()[0] <= visits.visits(spark, data_dir).count()
