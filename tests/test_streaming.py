@@ -142,7 +142,9 @@ def test_event_time_stream_drops_only_late_rows(spark, data_root, workdir):
                     .alias("window_start"))
            .agg(F.count(F.lit(1)).alias("rows")))
     assert written.count() > 0
-    joined = written.join(raw, ["app_id", "window_start"], "left")
+    joined = written.alias("w").join(
+        raw.alias("r"), F.col("w.app_id").eqNullSafe(F.col("r.app_id"))
+        & (F.col("w.window_start") == F.col("r.window_start")), "left")
     # every streamed window exists in the table and counts at most its rows
     assert joined.where(F.col("rows").isNull() | (F.col("views") > F.col("rows"))).count() == 0
     assert written.select(F.sum("views")).first()[0] <= visits.visits(spark, data_dir).count()
