@@ -73,11 +73,15 @@ def keep_with_ttl(df: DataFrame, key: str, time: str, ttl_ms: int,
                             .select("_k", F.col("_src").alias("_t"), F.col("_next").alias("_p")))
         reached = _materialize(spans.join(long_keys.select("_k"), "_k", "left_semi")
                                .select("_k", F.col("_lo").alias("_t")))
-        rounds = max(1, math.ceil(math.log2(longest + 1)))
+        # After r rounds every kept row within 2**r - 1 hops of the first is
+        # reached; a chain holds at most ``longest`` kept rows.
+        rounds = max(1, math.ceil(math.log2(longest)))
         for step in range(rounds):
             hop = (reached.join(jump, ["_k", "_t"]).where(F.col("_p").isNotNull())
                    .select("_k", F.col("_p").alias("_t")))
-            reached = _materialize(reached.unionByName(hop).distinct())
+            reached = reached.unionByName(hop).distinct()
+            if step + 1 < rounds:
+                reached = _materialize(reached)
             if step + 1 < rounds:
                 a, b = jump.alias("a"), jump.alias("b")
                 jump = _materialize(
