@@ -47,13 +47,11 @@ def pair_once(left: DataFrame, right: DataFrame, key: str, order: Sequence[str])
                                F.lit(None).cast(left.select(F.struct(*lcols)).schema[0].dataType).alias("_l"),
                                F.struct(*rcols).alias("_r"))))
     seq = [f"_ord_{order[0]}", "_side", *[f"_ord_{c}" for c in order[1:]]]
-    first = ordered_scan(tagged, ["_key"], seq, position="_pos",
-                         lags={"_prev_side": "_side", "_prev_l": "_l", "_prev_r": "_r"})
-    first = first.withColumn("_run_start", F.when(
-        F.col("_prev_side").isNull() | (F.col("_prev_side") == F.col("_side")), F.col("_pos")))
-    second = ordered_scan(first, ["_key"], seq,
-                          running=[Running("_start", "max", F.col("_run_start"), "rows")])
-    paired = second.where(((F.col("_pos") - F.col("_start")) % 2) == 1)
+    turn = F.col("_prev_side").isNull() | (F.col("_prev_side") == F.col("_side"))
+    scanned = ordered_scan(tagged, ["_key"], seq, position="_pos",
+                           lags={"_prev_side": "_side", "_prev_l": "_l", "_prev_r": "_r"},
+                           running=[Running("_start", "max", F.when(turn, F.col("_pos")))])
+    paired = scanned.where(((F.col("_pos") - F.col("_start")) % 2) == 1)
     return paired.select(
         F.col("_key").alias(key),
         F.when(F.col("_side") == 0, F.col("_l")).otherwise(F.col("_prev_l")).alias("l"),

@@ -1,33 +1,29 @@
-"""Order-dependent scans (position, previous row, running aggregates) per key.
-
-A window partitioned only by the key puts every row of a key into one task, so
-one hot key would hold its whole share of the data in a single task. Here a
-key with more than ``rows_per_chunk`` rows is cut into contiguous chunks: equal
-slices of its first order column, about ``rows_per_chunk`` rows each when the
-values spread evenly. Each chunk is scanned with an ordinary window; a small
-per-chunk summary of the hot keys (row count, last row, chunk totals) is then
-scanned per key and broadcast back to carry values across chunk borders; rows
-of other keys need no carry, so a scan costs one shuffle of the rows.
-
-The chunk of a row depends only on its values, so every branch of the plan
-agrees on it, also when a lost task is recomputed. The per-key statistics
-that are broadcast cover hot keys only, so they hold at most
-``total rows / rows_per_chunk`` rows. Equal first order values always share a
-chunk, so frames that include ties stay exact.
+"""Order-dependent scans (position, neighbouring rows, running aggregates) per key.
+
+A window partitioned only by the key puts every row of a key into one task. Here
+a key that holds more rows than an average task is cut into ranges of its full
+order, with borders taken from a sample of its own rows, so that bursts,
+outliers and shared leading values still give ranges of about equal size. Each
+range is scanned with an ordinary window, and a summary with one row per range
+carries values across the borders. The borders depend on values only, so every
+branch of a plan agrees on them, also when a lost task is run again.
+
+No more keys than there are shuffle partitions can exceed an average task, so
+the borders and summaries, which pass through the driver, are bounded by the
+number of partitions and not by the data. Rows that tie in the whole order
+share a range, which keeps frames that include ties exact.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-# Session setting that overrides the chunk size of ordered scans.
-ROWS_PER_CHUNK_CONF = "rivulet.scan.rowsPerChunk"
-DEFAULT_ROWS_PER_CHUNK = 250_000
+# Sampled rows per range from which its borders are taken.
+SAMPLES_PER_RANGE = 100
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -35,9 +31,10 @@ _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 class Running:
     """A running aggregate: ``func`` of ``expr`` over the rows up to this one.
 
-    ``frame`` is ``rows`` (rows at or before this row in order), ``range``
-    (also every row tied with it) or ``before`` (rows with a strictly smaller
-    order value; needs a single numeric order column).
+    ``expr`` may use the position and neighbour columns of the same scan. ``frame`` is
+    ``rows`` (rows at or before this row in order), ``range`` (also every row
+    tied with it) or ``before`` (rows with a strictly smaller order value;
+    needs a single numeric order column).
     """
 
     name: str
@@ -50,109 +47,128 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """The rows of a small, bounded table as values, so that plans using it do not compute it again."""
+    return F.broadcast(df.sparkSession.createDataFrame(df.collect(), df.schema))
+
+
+def _literal(value, data_type) -> Column:
+    return F.lit(value).cast(data_type)
+
+
+def _borders(base: DataFrame, partitions: int) -> DataFrame | None:
+    """``__k`` and its sorted range ``__borders`` for the keys larger than an average task."""
+    seen = Observation()
+    largest = (base.groupBy("__k").agg(F.count(F.lit(1)).alias("n"))
+               .observe(seen, F.sum("n").alias("total"))
+               .orderBy(F.desc("n")).limit(partitions))
+    rows = largest.collect()
+    average = (seen.get["total"] or 0) / partitions
+    hot = [row for row in rows if row["n"] > max(average, 1)]
+    if not hot or partitions == 1:
+        return None
+    spark = base.sparkSession
+    sizes = F.broadcast(spark.createDataFrame(hot, largest.schema))
+    ranges = F.ceil(F.col("n") / F.lit(average)).cast("int")
+    drawn = F.pmod(F.xxhash64("__o"), F.lit(1 << 30)) < F.lit(float(1 << 30)) * SAMPLES_PER_RANGE * ranges / F.col("n")
+    sample = (base.select("__k", "__o").join(sizes, "__k").where(drawn)
+              .groupBy("__k", ranges.alias("r")).agg(F.sort_array(F.collect_list("__o")).alias("s")))
+    return _fixed(sample.select("__k", F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest("r", F.lit(2)) - 1),
+        lambda i: F.get("s", F.floor(F.size("s") * i / F.col("r")).cast("int")))).alias("__borders")))
+
+
+def _range_of(order: Column, borders: Column, partitions: int) -> Column:
+    """Number of borders at or before ``order``, by binary search."""
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(partitions.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda low, step: F.when(
+        (low + step <= F.size(borders)) & (F.get(borders, low + step - 1) <= order), low + step).otherwise(low))
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], *,
                  position: str | None = None, lags: dict[str, str] | None = None,
-                 running: Sequence[Running] = (), rows_per_chunk: int | None = None) -> DataFrame:
+                 leads: dict[str, str] | None = None, running: Sequence[Running] = (),
+                 partitions: int | None = None) -> DataFrame:
     """Add order-dependent columns computed per key in ascending ``order``.
 
     ``position``: name of a 0-based position column within the key.
-    ``lags``: ``{output: column}``; the column's value on the previous row.
-    ``running``: running aggregates, see :class:`Running`.
-    With no keys, the whole table is one sequence. The first order column
-    must be numeric (it defines the chunks).
+    ``lags`` and ``leads``: ``{output: column}``; the column's value on the
+    previous or next row. ``running``: running aggregates, see :class:`Running`.
+    With no keys, the whole table is one sequence. ``partitions`` defaults to
+    the session's number of shuffle partitions. Rows are shuffled once.
     """
-    lags = dict(lags or {})
+    lags, leads = dict(lags or {}), dict(leads or {})
     if any(r.frame == "before" for r in running) and len(order) != 1:
         raise ValueError("a 'before' frame needs exactly one order column")
-    order_cols = [_col(c) for c in order]
-    spark = df.sparkSession
-    per_chunk = rows_per_chunk or int(spark.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
-    key_cols = [F.col(k) for k in keys]
-
-    base = df.withColumn("__k", F.struct(*key_cols) if keys else F.lit(0))
-    for out, src in lags.items():
-        base = base.withColumn(f"__lv_{out}", F.col(src))
-    for r in running:
-        base = base.withColumn(f"__rv_{r.name}", r.expr)
-    for i, c in enumerate(order_cols):
-        base = base.withColumn(f"__o{i}", c)
-    onames = [f"__o{i}" for i in range(len(order_cols))]
-
-    hot_seq = False
-    if keys:
-        # Statistics of hot keys only: at most (total rows / per_chunk) rows.
-        hot = (base.groupBy("__k")
-               .agg(F.count(F.lit(1)).alias("__cnt"), F.min("__o0").alias("__lo"), F.max("__o0").alias("__hi"))
-               .where(F.col("__cnt") > per_chunk)
-               .select("__k", "__lo", ((F.col("__hi") - F.col("__lo") + 1).cast("double")
-                                      / F.ceil(F.col("__cnt") / per_chunk)).alias("__width")))
-        chunked = base.join(F.broadcast(hot), on="__k", how="left")
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = df.select("*", (F.struct(*keys) if keys else F.struct(F.lit(0))).alias("__k"),
+                     F.struct(*[_col(c).alias(f"o{i}") for i, c in enumerate(order)]).alias("__o"),
+                     *[F.col(c).alias(f"__v_{out}") for out, c in {**lags, **leads}.items()])
+    hot = _borders(base, partitions)
+    if hot is None:
+        rows = base.withColumn("__range", F.lit(0))
+    elif keys:
+        rows = (base.join(hot, "__k", "left")
+                .withColumn("__range", F.when(F.col("__borders").isNotNull(),
+                                              _range_of(F.col("__o"), F.col("__borders"), partitions)))
+                .drop("__borders"))
     else:
-        # One sequence: its statistics are three numbers.
-        stats = base.agg(F.count(F.lit(1)).alias("n"), F.min("__o0").alias("lo"), F.max("__o0").alias("hi")).first()
-        hot_seq = stats["n"] > per_chunk
-        width = (stats["hi"] - stats["lo"] + 1) / math.ceil(stats["n"] / per_chunk) if hot_seq else None
-        chunked = base.select("*", F.lit(stats["lo"] if hot_seq else None).cast("bigint").alias("__lo"),
-                              F.lit(width).cast("double").alias("__width"))
-    chunked = (chunked.withColumn("__hot", F.col("__lo").isNotNull())
-               .withColumn("__chunk", F.coalesce(
-                   F.floor((F.col("__o0") - F.col("__lo")) / F.col("__width")), F.lit(0)).cast("bigint"))
-               .drop("__lo", "__width"))
-    wkeys = ["__k", "__chunk"]
-    w = Window.partitionBy(*wkeys).orderBy(*onames)
+        found = hot.first()["__borders"]
+        fields = base.schema["__o"].dataType.fields
+        borders = F.array(*[F.struct(*[_literal(b[f.name], f.dataType).alias(f.name) for f in fields]) for b in found])
+        rows = base.withColumn("__range", _range_of(F.col("__o"), borders, partitions))
+
+    group = ["__k", "__range"] if keys else ["__range"]
+    ordered = Window.partitionBy(*group).orderBy(*[F.col(f"__o.o{i}") for i in range(len(order))])
     frames = {
-        "rows": w.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "range": w.rangeBetween(Window.unboundedPreceding, Window.currentRow),
-        "before": w.rangeBetween(Window.unboundedPreceding, -1),
+        "rows": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "range": ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow),
+        "before": ordered.rangeBetween(Window.unboundedPreceding, -1),
     }
-    local = chunked.withColumn("__lpos", F.row_number().over(w) - 1)
+    across = Window.partitionBy("__k").orderBy("__range")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+
+    def carried(scanned: DataFrame, totals: Sequence[Column], values: Sequence[Column]) -> DataFrame:
+        """``scanned`` with ``values`` computed over the totals of the key's ranges."""
+        summary = (scanned.where(F.col("__range").isNotNull()).groupBy("__k", "__range").agg(*totals)
+                   .select(*group, *values))
+        return scanned.join(_fixed(summary), group, "left")
+
+    if position:
+        rows = rows.withColumn("__at", F.row_number().over(ordered) - 1)
     for out in lags:
-        local = local.withColumn(f"__lag_{out}", F.lag(f"__lv_{out}").over(w))
+        rows = rows.withColumn(out, F.lag(F.struct(f"__v_{out}")).over(ordered))
+    for out in leads:
+        rows = rows.withColumn(out, F.lead(F.struct(f"__v_{out}")).over(ordered))
+    if hot is not None and (position or lags or leads):
+        rows = carried(
+            rows,
+            [F.count(F.lit(1)).alias("__n"),
+             *[F.max_by(F.struct(f"__v_{o}"), F.col("__o")).alias(f"__c_{o}") for o in lags],
+             *[F.min_by(F.struct(f"__v_{o}"), F.col("__o")).alias(f"__c_{o}") for o in leads]],
+            [F.sum("__n").over(earlier).alias("__skip"),
+             *[F.lag(f"__c_{o}").over(across).alias(f"__c_{o}") for o in lags],
+             *[F.lead(f"__c_{o}").over(across).alias(f"__c_{o}") for o in leads]])
+        for out in [*lags, *leads]:
+            rows = rows.withColumn(out, F.coalesce(F.col(out), F.col(f"__c_{out}")))
+        if position:
+            rows = rows.withColumn("__at", F.col("__at") + F.coalesce(F.col("__skip"), F.lit(0)))
+    if position:
+        rows = rows.withColumn(position, F.col("__at").cast("bigint"))
+    for out in [*lags, *leads]:
+        rows = rows.withColumn(out, F.col(out)[f"__v_{out}"])
+
     for r in running:
-        local = local.withColumn(f"__run_{r.name}", _AGGS[r.func](f"__rv_{r.name}").over(frames[r.frame]))
-
-    # Carries across chunk borders exist only for hot keys; their summary has
-    # at most about 2 * total / per_chunk rows, so it is broadcast.
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    if lags:
-        last = F.struct(*[F.col(f"__lv_{o}").alias(o) for o in lags])
-        aggs.append(F.max_by(last, F.struct(*onames)).alias("__last"))
+        rows = rows.withColumn(f"__e_{r.name}", r.expr)
+    local = rows
     for r in running:
-        aggs.append(_AGGS[r.func](f"__rv_{r.name}").alias(f"__tot_{r.name}"))
-    summary = chunked.where(F.col("__hot")).groupBy(*wkeys).agg(*aggs)
-    sw = Window.partitionBy("__k").orderBy("__chunk")
-    before = sw.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        *(wkeys if keys else ["__chunk"]),
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
-        *([F.lag("__last").over(sw).alias("__prev")] if lags else []),
-        *[_AGGS[r.func](f"__tot_{r.name}").over(before).alias(f"__pre_{r.name}") for r in running],
-    )
-    if keys or hot_seq:
-        out = (local.join(F.broadcast(summary), on=wkeys if keys else ["__chunk"], how="left")
-               .withColumn("__off", F.coalesce(F.col("__off"), F.lit(0))))
-    else:
-        # A single sequence in one chunk has nothing to carry.
-        out = local.withColumn("__off", F.lit(0))
-        if lags:
-            out = out.withColumn("__prev", F.lit(None).cast(
-                local.select(F.struct(*[F.col(f"__lv_{o}").alias(o) for o in lags])).schema[0].dataType))
+        local = local.withColumn(r.name, _AGGS[r.func](f"__e_{r.name}").over(frames[r.frame]))
+    if hot is not None and running:
+        local = carried(
+            local, [_AGGS[r.func](f"__e_{r.name}").alias(f"__t_{r.name}") for r in running],
+            [_AGGS[r.func](f"__t_{r.name}").over(earlier).alias(f"__p_{r.name}") for r in running])
         for r in running:
-            out = out.withColumn(f"__pre_{r.name}", F.lit(None).cast(local.schema[f"__run_{r.name}"].dataType))
-
-    if position:
-        out = out.withColumn(position, (F.col("__lpos") + F.col("__off")).cast("bigint"))
-    for name in lags:
-        out = out.withColumn(name, F.when(F.col("__lpos") == 0, F.col("__prev")[name])
-                             .otherwise(F.col(f"__lag_{name}")))
-    for r in running:
-        pre, cur = F.col(f"__pre_{r.name}"), F.col(f"__run_{r.name}")
-        if r.func == "sum":
-            value = (F.when(pre.isNull(), cur).when(cur.isNull(), pre).otherwise(pre + cur))
-        elif r.func == "max":
-            value = F.greatest(pre, cur)
-        else:
-            value = F.least(pre, cur)
-        out = out.withColumn(r.name, value)
-    outputs = set(df.columns) | set(lags) | {r.name for r in running} | ({position} if position else set())
-    return out.drop(*[c for c in out.columns if c not in outputs])
+            past, here = F.col(f"__p_{r.name}"), F.col(r.name)
+            both = past + here if r.func == "sum" else (F.greatest if r.func == "max" else F.least)(past, here)
+            local = local.withColumn(r.name, F.coalesce(both, past, here))
+    return local.select(*df.columns, *([position] if position else []), *lags, *leads, *[r.name for r in running])

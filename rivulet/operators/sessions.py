@@ -15,10 +15,6 @@ def assign_sessions(df: DataFrame, keys: Sequence[str], time: str, gap_ms: int,
     """Add ``session_start``: a session starts at a key's first row and at every
     row more than ``gap_ms`` after the previous one (a gap of exactly
     ``gap_ms`` continues the session)."""
-    order = [time, *tie]
-    with_prev = ordered_scan(df, keys, order, lags={"_prev_t": time})
-    starts = with_prev.withColumn("_start", F.when(
-        F.col("_prev_t").isNull() | (F.col(time) - F.col("_prev_t") > gap_ms), F.col(time)))
-    return (ordered_scan(starts, keys, order,
-                         running=[Running("session_start", "max", F.col("_start"), "rows")])
-            .drop("_prev_t", "_start"))
+    opens = F.col("_prev_t").isNull() | (F.col(time) - F.col("_prev_t") > gap_ms)
+    return ordered_scan(df, keys, [time, *tie], lags={"_prev_t": time},
+                        running=[Running("session_start", "max", F.when(opens, F.col(time)))]).drop("_prev_t")

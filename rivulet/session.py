@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -10,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "rivulet", master: str | None = None,
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Times are handled as UTC instants, AQE re-plans shuffles at runtime and
-    splits skewed join partitions, and the web UI stays off.
+    splits skewed join partitions, and the web UI stays off. Without
+    ``shuffle_partitions`` Spark's own setting holds.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,6 +30,8 @@ def build_session(app_name: str = "rivulet", master: str | None = None,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -36,26 +39,43 @@ def build_session(app_name: str = "rivulet", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs.
+    """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    one gets a fresh private folder, because on a cluster a machine-local
-    folder would not be visible to the executors.
+    It is the cluster's ``spark.checkpoint.dir``. Only a single-process local
+    session without one gets a fresh private folder, because executors on
+    other machines would not see it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rivulet-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _remove_at_exit(spark, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system delete ``path``, made in this run, when the session's process ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
+def store(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Later steps start from the written files: they see the same rows however
+    often a lost task is run again, and Spark knows the table's real size. The
+    files go when the session's process ends.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    _remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint root that no earlier run has used."""
     root = checkpoint_root(spark).rstrip("/")
@@ -66,6 +86,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

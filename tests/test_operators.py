@@ -1,4 +1,4 @@
-"""Operators on small hand-built inputs, with hot-key chunking forced on."""
+"""Operators on small hand-built inputs, with every larger key cut into ranges."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from rivulet.operators.aggregates import top_k_per_group
 from rivulet.operators.dedup import keep_with_ttl
 from rivulet.operators.joins import latest_version_before, pair_once
 from rivulet.operators.patterns import next_match
-from rivulet.operators.sequence import ROWS_PER_CHUNK_CONF, Running, ordered_scan
+from rivulet.operators.sequence import Running, ordered_scan
 from rivulet.operators.sessions import assign_sessions
 from rivulet.operators.windows import count_windows, flag_late
 
@@ -17,9 +17,10 @@ HOUR = 3_600_000
 
 @pytest.fixture
 def tiny_chunks(spark):
-    spark.conf.set(ROWS_PER_CHUNK_CONF, "2")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
     yield
-    spark.conf.unset(ROWS_PER_CHUNK_CONF)
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_count_windows_emit_full_groups_only(spark, tiny_chunks):
