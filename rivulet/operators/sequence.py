@@ -56,7 +56,7 @@ def _literal(value, data_type) -> Column:
     return F.lit(value).cast(data_type)
 
 
-def _borders(base: DataFrame, partitions: int) -> DataFrame | None:
+def _borders(base: DataFrame, partitions: int, keyed: bool) -> DataFrame | None:
     """``__k`` and its sorted range ``__borders`` for the keys larger than an average task."""
     seen = Observation()
     largest = (base.groupBy("__k").agg(F.count(F.lit(1)).alias("n"))
@@ -67,11 +67,13 @@ def _borders(base: DataFrame, partitions: int) -> DataFrame | None:
     hot = [row for row in rows if row["n"] > max(average, 1)]
     if not hot or partitions == 1:
         return None
-    spark = base.sparkSession
-    sizes = F.broadcast(spark.createDataFrame(hot, largest.schema))
+    if keyed:
+        sized = base.select("__k", "__o").join(F.broadcast(base.sparkSession.createDataFrame(hot, largest.schema)), "__k")
+    else:
+        sized = base.select("__k", "__o", F.lit(hot[0]["n"]).alias("n"))
     ranges = F.ceil(F.col("n") / F.lit(average)).cast("int")
     drawn = F.pmod(F.xxhash64("__o"), F.lit(1 << 30)) < F.lit(float(1 << 30)) * SAMPLES_PER_RANGE * ranges / F.col("n")
-    sample = (base.select("__k", "__o").join(sizes, "__k").where(drawn)
+    sample = (sized.where(drawn)
               .groupBy("__k", ranges.alias("r")).agg(F.sort_array(F.collect_list("__o")).alias("s")))
     return _fixed(sample.select("__k", F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest("r", F.lit(2)) - 1),
@@ -104,7 +106,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     base = df.select("*", (F.struct(*keys) if keys else F.struct(F.lit(0))).alias("__k"),
                      F.struct(*[_col(c).alias(f"o{i}") for i, c in enumerate(order)]).alias("__o"),
                      *[F.col(c).alias(f"__v_{out}") for out, c in {**lags, **leads}.items()])
-    hot = _borders(base, partitions)
+    hot = _borders(base, partitions, bool(keys))
     if hot is None:
         rows = base.withColumn("__range", F.lit(0))
     elif keys:
