@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.words import bind, words
+from rivulet.operators.sequence import ordered_scan
 from rivulet.session import read_table, store
 
 # Word-pair hashes are cut to 40 bits so that their sum over a line cannot overflow.
@@ -32,10 +33,16 @@ def _halves(ws: Column) -> Column:
     return F.concat(keys(F.size(ws)), keys(F.size(ws) - 1))
 
 
-def _neighbourhood(ws: Column) -> Column:
-    """``key`` and ``kind`` of every variant: the line, one word left out, one word left open.
+# Kinds of variants: the line itself, one word left out, one word left open.
+LINE, WITHOUT, OPEN = range(3)
 
-    A variant's key is the sum of the hashes of its neighbouring word pairs,
+
+def _neighbourhood(ws: Column, first: Column, last: Column) -> Column:
+    """``key`` and ``kind`` of every variant that may match.
+
+    A word can only differ outside a half that the line shares, so ``first``
+    and ``last`` (whether that half is shared) tell which places to vary. A
+    variant's key is the sum of the hashes of its neighbouring word pairs,
     which a deletion changes in one place only.
     """
     def pair(a: Column, b: Column) -> Column:
@@ -46,15 +53,17 @@ def _neighbourhood(ws: Column) -> Column:
         F.sequence(F.lit(1), F.size(f) - 1), lambda i: pair(F.get(f, i - 1), F.get(f, i))))
     def variants(f: Column, p: Column) -> Column:
         total = F.aggregate(p, F.lit(0).cast("long"), lambda a, x: a + x)
-        places = F.sequence(F.lit(1), F.size(f) - 2)
+        half = F.floor((F.size(ws) - 1) / 2)
+        places = F.filter(F.sequence(F.lit(1), F.size(f) - 2),
+                          lambda i: (first & (i > half)) | (last & (i <= F.size(ws) - half)))
         return bind(total, lambda t: F.concat(
-            F.array(F.struct(t.alias("key"), F.lit("line").alias("kind"))),
+            F.array(F.struct(t.alias("key"), F.lit(LINE).alias("kind"))),
             F.transform(places, lambda i: F.struct(
                 (t - F.get(p, i - 1) - F.get(p, i) + pair(F.get(f, i - 1), F.get(f, i + 1))).alias("key"),
-                F.lit("without").alias("kind"))),
+                F.lit(WITHOUT).alias("kind"))),
             F.transform(places, lambda i: F.struct(
                 F.xxhash64(t - F.get(p, i - 1) - F.get(p, i), F.get(f, i - 1), F.get(f, i + 1), i).alias("key"),
-                F.lit("open").alias("kind")))))
+                F.lit(OPEN).alias("kind")))))
     return bind(framed, lambda f: bind(pairs, lambda p: variants(f, p)))
 
 
@@ -69,22 +78,25 @@ def _within_one_word(a: Column, b: Column) -> Column:
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """Those of the distinct ``lines`` (``place``, ``ws``) that an earlier line matches but for one word.
+    """Those of the distinct ``lines`` that an earlier line matches but for one word.
 
-    Returns ``place``. Earlier means a smaller ``place``.
+    ``lines`` holds ``rank`` (its order), ``ws`` (its words), ``first`` and
+    ``last`` (whether another line has that half). Returns ``rank``.
     """
-    variants = lines.select("place", F.explode(_neighbourhood(F.col("ws"))).alias("v")).select("place", "v.*")
+    variants = (lines.select("rank", F.explode(_neighbourhood(F.col("ws"), F.col("first"), F.col("last"))).alias("v"))
+                .select("rank", "v.*"))
     first = variants.groupBy("key").agg(*[
-        F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(kind) for kind in ("line", "without", "open")],
+        F.min(F.when(F.col("kind") == kind, F.col("rank"))).alias(name)
+        for kind, name in ((LINE, "line"), (WITHOUT, "without"), (OPEN, "open"))],
         F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     # Lines with the same word open differ in it; a line and one with a word more differ in that word.
-    earlier = (F.when(F.col("kind") == "line", F.col("without")).when(F.col("kind") == "without", F.col("line"))
+    earlier = (F.when(F.col("kind") == LINE, F.col("without")).when(F.col("kind") == WITHOUT, F.col("line"))
                .otherwise(F.col("open")))
-    found = (variants.join(first, "key").select("place", earlier.alias("earlier"))
-             .where(F.col("earlier") < F.col("place")).distinct())
-    other = lines.select(F.col("place").alias("earlier"), F.col("ws").alias("earlier_ws"))
-    return (found.join(lines, "place").join(other, "earlier")
-            .where(_within_one_word(F.col("ws"), F.col("earlier_ws"))).select("place").distinct())
+    found = (variants.join(first, "key").select("rank", earlier.alias("earlier"))
+             .where(F.col("earlier") < F.col("rank")).distinct())
+    other = lines.select(F.col("rank").alias("earlier"), F.col("ws").alias("earlier_ws"))
+    return (found.join(lines, "rank").join(other, "earlier")
+            .where(_within_one_word(F.col("ws"), F.col("earlier_ws"))).select("rank").distinct())
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", *, min_words: int = 4) -> DataFrame:
@@ -98,23 +110,24 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", *, min
     """
     docs = docs.drop("removed_lines")
     place = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    lines = (docs.select(place.alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("no", "line"))
-             .withColumn("ws", words(F.col("line"))).where(F.size("ws") >= min_words))
-    seen = store(lines.select(
-        "doc", "no", F.xxhash64("line").alias("line"),
-        _halves(F.col("ws")).alias("halves")), "line-hashes")
+    lines = docs.select(place.alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("no", "line"))
+    seen = store(lines.select("doc", "no", F.xxhash64("line").alias("line"), bind(
+        words(F.col("line")), lambda ws: F.when(F.size(ws) >= min_words, _halves(ws))).alias("halves")),
+        "line-hashes").where(F.col("halves").isNotNull())
     here = F.struct("doc", "no")
     distinct = store(seen.groupBy("line").agg(F.min(here).alias("place"), F.count(F.lit(1)).alias("n"),
                                               F.min("halves").alias("halves")), "distinct-lines")
-    halves = distinct.select("place", F.explode("halves").alias("half"))
+    halves = distinct.select("place", F.posexplode("halves").alias("side", "half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("half")
-    suspects = halves.join(shared, "half", "left_semi").select("place.doc", "place.no").distinct()
-    by_doc = suspects.groupBy("doc").agg(F.collect_set("no").alias("nos"))
+    suspects = (halves.join(shared, "half", "left_semi").groupBy("place")
+                .agg(F.max(F.col("side") % 2 == 0).alias("first"), F.max(F.col("side") % 2 == 1).alias("last")))
+    ranked = store(ordered_scan(suspects, [], ["place.doc", "place.no"], position="rank"), "suspects")
+    by_doc = ranked.groupBy("place.doc").agg(F.collect_list(F.struct("rank", "place.no", "first", "last")).alias("which"))
     suspect_lines = store(
         docs.select(place.alias("doc"), F.col(text).alias("text")).join(by_doc, "doc").dropDuplicates(["doc"])
-        .select("doc", F.explode("nos").alias("no"), F.split(F.col("text"), "\n").alias("lines"))
-        .select(here.alias("place"), words(F.get("lines", F.col("no"))).alias("ws")), "suspect-lines")
-    near = near_repeats(suspect_lines).withColumn("near", F.lit(True))
+        .select(F.inline("which"), F.split(F.col("text"), "\n").alias("lines"))
+        .select("rank", "first", "last", words(F.get("lines", F.col("no"))).alias("ws")), "suspect-lines")
+    near = near_repeats(suspect_lines).join(ranked, "rank").select("place", F.lit(True).alias("near"))
     repeated = (distinct.select("line", "place", "n").join(near, "place", "left")
                 .where((F.col("n") > 1) | F.col("near")).select("line", F.col("place").alias("first"), "near"))
     gone = (seen.select("doc", "no", "line").join(repeated, "line")
