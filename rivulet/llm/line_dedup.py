@@ -121,7 +121,7 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", *, min
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("half")
     suspects = (halves.join(shared, "half", "left_semi").groupBy("place")
                 .agg(F.max(F.col("side") % 2 == 0).alias("first"), F.max(F.col("side") % 2 == 1).alias("last")))
-    ranked = store(ordered_scan(suspects, [], ["place.doc", "place.no"], position="rank"), "suspects")
+    ranked = store(ordered_scan(suspects, [], ["place.doc.no_key", "place.doc.key", "place.doc.text", "place.no"], position="rank"), "suspects")
     by_doc = ranked.groupBy("place.doc").agg(F.collect_list(F.struct("rank", "place.no", "first", "last")).alias("which"))
     suspect_lines = store(
         docs.select(place.alias("doc"), F.col(text).alias("text")).join(by_doc, "doc").dropDuplicates(["doc"])

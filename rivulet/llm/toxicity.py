@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.words import unit_draw, words
 from rivulet.session import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W_]+")
 QUOTE_MARKS = "\"'“”„«»‘’"
 # Words that introduce what somebody else said, in the corpus's languages.
 REPORTING = frozenset(
@@ -134,7 +134,7 @@ def count_hits(automaton: Automaton, own: frozenset[str], texts: pd.Series, memo
                 found = automaton.match(word)
                 kind = memory[word] = 0 if found is None or found[1] and word in own else 1 + (found[1] > 0)
             if kind:
-                for place in re.finditer(rf"(?<![^\W\d_]){word}(?![^\W\d_])", lowered):
+                for place in re.finditer(rf"(?<![^\W_]){word}(?![^\W_])", lowered):
                     counts[row, 2 if is_quoted(lowered, *place.span()) else kind - 1] += 1
     return counts
 
@@ -148,7 +148,7 @@ def is_quoted(text: str, start: int, end: int) -> bool:
     return opened and closed or any(w.strip(".,:;!?" + QUOTE_MARKS) in REPORTING for w in before)
 
 
-def learn_lexicon(sample: DataFrame, *, chance: float = 1e-7, purity: float = 0.9, size: int = 200) -> list[str]:
+def learn_lexicon(sample: DataFrame, *, chance: float = 1e-5, purity: float = 0.9, size: int = 200) -> list[str]:
     """Terms of a labelled ``sample`` (``text``, ``toxic``) that tell toxic texts.
 
     Candidates are whole words and word beginnings of four to seven letters. At
