@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.words import bind, words
+from rivulet.llm.words import SPACES, bind, words
 from rivulet.operators.sequence import ordered_scan
 from rivulet.session import read_table, store
 
@@ -24,13 +24,20 @@ from rivulet.session import read_table, store
 PAIR_BITS = 40
 
 
-def _halves(ws: Column) -> Column:
-    """Keys of which two lines within one word of each other share one at least."""
-    def keys(shorter: Column) -> Column:
+def _halves(line: Column, min_words: int) -> Column:
+    """Keys of which two lines within one word of each other share one at least; null for short lines.
+
+    Works on the text itself, which is much cheaper than splitting every line of a corpus.
+    """
+    odd = line.contains("  ") | line.rlike(r"[\x09-\x0D]")
+    plain = F.btrim(F.when(odd, F.regexp_replace(line, SPACES, " ")).otherwise(line))
+    size = F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1
+
+    def keys(shorter: Column) -> list[Column]:
         half = F.floor(shorter / 2).cast("int")
-        return F.array(F.xxhash64(F.lit("first"), shorter, F.slice(ws, 1, half)),
-                       F.xxhash64(F.lit("last"), shorter, F.slice(ws, F.size(ws) - half + 1, half)))
-    return F.concat(keys(F.size(ws)), keys(F.size(ws) - 1))
+        return [F.xxhash64(F.lit("first"), shorter, F.substring_index(plain, F.lit(" "), half)),
+                F.xxhash64(F.lit("last"), shorter, F.substring_index(plain, F.lit(" "), -half))]
+    return F.when(size >= min_words, F.array(*keys(size), *keys(size - 1)))
 
 
 # Kinds of variants: the line itself, one word left out, one word left open.
@@ -111,16 +118,15 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", *, min
     docs = docs.drop("removed_lines")
     place = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     lines = docs.select(place.alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("no", "line"))
-    seen = store(lines.select("doc", "no", F.xxhash64("line").alias("line"), bind(
-        words(F.col("line")), lambda ws: F.when(F.size(ws) >= min_words, _halves(ws))).alias("halves")),
-        "line-hashes").where(F.col("halves").isNotNull())
+    seen = store(lines.select("doc", "no", F.xxhash64("line").alias("line"),
+                              _halves(F.col("line"), min_words).alias("halves")), "line-hashes").where(F.col("halves").isNotNull())
     here = F.struct("doc", "no")
     distinct = store(seen.groupBy("line").agg(F.min(here).alias("place"), F.count(F.lit(1)).alias("n"),
                                               F.min("halves").alias("halves")), "distinct-lines")
     halves = distinct.select("place", F.posexplode("halves").alias("side", "half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("half")
-    suspects = (halves.join(shared, "half", "left_semi").groupBy("place")
-                .agg(F.max(F.col("side") % 2 == 0).alias("first"), F.max(F.col("side") % 2 == 1).alias("last")))
+    suspects = store(halves.join(shared, "half", "left_semi").groupBy("place").agg(
+        F.max(F.col("side") % 2 == 0).alias("first"), F.max(F.col("side") % 2 == 1).alias("last")), "shared-halves")
     ranked = store(ordered_scan(suspects, [], ["place.doc.no_key", "place.doc.key", "place.doc.text", "place.no"], position="rank"), "suspects")
     by_doc = ranked.groupBy("place.doc").agg(F.collect_list(F.struct("rank", "place.no", "first", "last")).alias("which"))
     suspect_lines = store(

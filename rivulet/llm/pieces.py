@@ -10,10 +10,12 @@ N best segmentations of a text are put together from those of its words.
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
+from heapq import heappop, heappush, nsmallest
+from math import inf
 from typing import Iterator, Sequence
 
 import ahocorasick
@@ -31,9 +33,9 @@ PARTS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 # Scores from here down say that a piece has none.
 PLACEHOLDER = -1e8
 # Words remembered by a task; the memory starts afresh when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 MODEL_FILE = "piece_bpe_32k.model"
-ENCODED = "pieces array<int>, n_pieces int, scores array<double>"
+ENCODED = "pieces array<int>, n_pieces int, scores array<double>, restored boolean"
 
 Segmentation = tuple[float, tuple[int, ...]]
 
@@ -44,10 +46,10 @@ class PieceLattice:
 
     processor: SentencePieceProcessor
     n_best: int = 2
-    _known: dict[str, list[Segmentation]] = field(default_factory=dict)
+    _known: dict[str, tuple] = field(default_factory=dict)
 
     def __post_init__(self):
-        model, self._pieces = self.processor, ahocorasick.Automaton()
+        model, self._pieces, self._characters = self.processor, ahocorasick.Automaton(), set()
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         usual = [i for i in range(model.vocab_size())
                  if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
@@ -55,74 +57,85 @@ class PieceLattice:
         worst = min(model.get_score(i) for i in usual if model.get_score(i) > PLACEHOLDER)
         for i in usual:
             piece = model.id_to_piece(i)
-            self._pieces.add_word(piece, (len(piece), max(model.get_score(i), worst), i))
+            self._pieces.add_word(piece, (len(piece), max(model.get_score(i), worst), (i,)))
+            if len(piece) == 1:
+                self._characters.add(piece)
         self._pieces.make_automaton()
         self._byte_score = worst - 1
-
-    def _arcs(self, text: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For every position, the pieces that end there: start, score and ids."""
-        arcs: list[list] = [[] for _ in range(len(text) + 1)]
-        single = set()
-        for last, (length, score, i) in self._pieces.iter(text):
-            arcs[last + 1].append((last + 1 - length, score, (i,)))
-            if length == 1:
-                single.add(last)
-        for at in range(len(text)):
-            if at not in single:
-                ids = tuple(self._bytes[b] for b in text[at].encode())
-                arcs[at + 1].append((at, self._byte_score * len(ids), ids))
-        return arcs
+        self._table = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+                       else model.id_to_piece(i).replace(MARK, " ").encode() for i in range(model.vocab_size())]
 
     def search(self, text: str, n: int) -> list[Segmentation]:
-        """The ``n`` best segmentations of ``text``, best first, ties by piece ids from the end."""
-        arcs, best = self._arcs(text), [0.0]
-        for end in range(1, len(text) + 1):
-            best.append(max(best[start] + score for start, score, _ in arcs[end]))
-        queue: list = [(-best[-1], (), len(text), 0.0, None)]
+        """The ``n`` best segmentations of ``text``, best first; ties keep the order of the search."""
+        size = len(text)
+        best, arcs = [0.0] + [-inf] * size, [[] for _ in range(size + 1)]
+        pieces = list(self._pieces.iter(text))
+        if not self._characters.issuperset(text):
+            for at, letter in enumerate(text):
+                if letter not in self._characters:
+                    ids = tuple(self._bytes[b] for b in letter.encode("utf-8", "replace"))
+                    pieces.append((at, (1, self._byte_score * len(ids), ids)))
+            pieces.sort(key=lambda piece: piece[0])
+        for last, (length, score, ids) in pieces:
+            start, last = last + 1 - length, last + 1
+            arcs[last].append((start, score, ids))
+            if best[start] + score > best[last]:
+                best[last] = best[start] + score
+        # Queue entries: minus the best total through here, a tie breaker, position, score behind it, pieces behind it.
+        queue: list = [(-best[size], 0, size, 0.0, None)]
         found: list[Segmentation] = []
+        pushed = 0
         while queue and len(found) < n:
-            _, order, at, behind, path = heapq.heappop(queue)
+            _, _, at, behind, path = heappop(queue)
             if at == 0:
-                ids: list[int] = []
+                ids = []
                 while path:
                     piece, path = path
-                    ids.extend(piece)
+                    ids += piece
                 found.append((behind, tuple(ids)))
                 continue
-            for start, score, ids in arcs[at]:
-                total = behind + score
-                heapq.heappush(queue, (-(best[start] + total), (*order, ids), start, total, (ids, path)))
-        return found
-
-    def word(self, part: str) -> list[Segmentation]:
-        found = self._known.get(part)
-        if found is None:
-            if len(self._known) >= REMEMBERED:
-                self._known.clear()
-            found = self._known[part] = self.search(part, self.n_best)
+            for start, score, piece in arcs[at]:
+                pushed += 1
+                heappush(queue, (-(best[start] + score + behind), pushed, start, behind + score, (piece, path)))
         return found
 
     def encode(self, text: str) -> tuple[list[int], list[float]]:
         """The ids of the best segmentation and the scores of the ``n_best`` best."""
-        ids, score, losses = [], 0.0, []
+        ids, total, near, known, others = [], 0.0, [], self._known, self.n_best - 1
         for part in PARTS.findall(MARK + text.replace(" ", MARK)) if text else ():
-            found = self.word(part)
-            ids += found[0][1]
-            score += found[0][0]
-            if len(found) > 1:
-                losses.append([found[0][0] - other for other, _ in found[1:]])
-        return ids, [score - loss for loss in smallest_sums(losses, self.n_best)]
+            found = known.get(part)
+            if found is None:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                (score, pieces), *rest = self.search(part, self.n_best)
+                found = known[part] = (pieces, score, [score - other for other, _ in rest])
+            ids += found[0]
+            total += found[1]
+            # Only the words with the smallest losses can take part in the next best segmentations.
+            if others and found[2] and (len(near) < others or found[2][0] < near[-1][0]):
+                near = sorted([*near, found[2]])[:others]
+        return ids, [total - loss for loss in smallest_sums(near, self.n_best)]
+
+    def decode(self, ids: Sequence[int]) -> str:
+        """The text that ``ids`` stand for, without the space that encoding puts in front."""
+        table = self._table
+        return b"".join([table[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
 def smallest_sums(choices: Sequence[Sequence[float]], n: int) -> list[float]:
-    """The ``n`` smallest sums of at most one number from each of the rising lists; the empty sum is the first."""
+    """The ``n`` smallest sums of at most one number from each of the lists; the empty sum is the first."""
     sums = [0.0]
-    # Only the lists with the n smallest first numbers can take part.
-    for losses in heapq.nsmallest(max(n - 1, 0), choices, key=lambda c: c[0]):
-        sums = heapq.nsmallest(n, [s + x for s in sums for x in (0.0, *losses)])
+    for losses in choices:
+        sums = nsmallest(n, [s + x for s in sums for x in (0.0, *losses)])
     return sums
 
 
+@lru_cache(maxsize=1)
+def load_lattice(model_file: str, n_best: int) -> PieceLattice:
+    """The lattice of a model; a worker keeps it, and the words it remembers, from task to task."""
+    return PieceLattice(SentencePieceProcessor(model_file=model_file), n_best)
+
+
 def ship_model(spark: SparkSession, folder: str | None = None, name: str = MODEL_FILE) -> str:
     """Send a model file from ``folder`` (by default that of TOKENIZER_DIR) to every executor."""
     spark.sparkContext.addFile(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
@@ -130,25 +143,29 @@ def ship_model(spark: SparkSession, folder: str | None = None, name: str = MODEL
 
 
 def encode_texts(docs: DataFrame, model: str, text: str = "text", *, n_best: int = 2) -> DataFrame:
-    """Add ``pieces``, ``n_pieces`` and ``scores`` to every document.
+    """Add ``pieces``, ``n_pieces``, ``scores`` and ``restored`` to every document.
 
     ``pieces`` are the ids of the best segmentation of the whole text, and
-    ``scores`` the scores of its ``n_best`` best, best first. ``model`` is a
-    name from :func:`ship_model`. A null text has null pieces, an empty one
+    ``scores`` the scores of its ``n_best`` best, best first; ``restored`` tells
+    whether decoding gives back the very text. ``model`` is a name from :func:`ship_model`. A null text has null pieces, an empty one
     none. Repeated rows are encoded alike; columns that already bear the new
     names are replaced.
     """
     @F.pandas_udf(ENCODED)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        lattice = PieceLattice(SentencePieceProcessor(model_file=SparkFiles.get(model)), n_best)
+        lattice = load_lattice(SparkFiles.get(model), n_best)
+
+        def row(value: str | None) -> tuple:
+            if value is None:
+                return None, None, None, None
+            ids, scores = lattice.encode(value)
+            return np.array(ids, np.int32), len(ids), scores, lattice.decode(ids) == value
+
         for texts in batches:
-            rows = [(None, None, None) if t is None else lattice.encode(t) for t in texts]
-            yield pd.DataFrame({
-                "pieces": [None if r[0] is None else np.array(r[0], np.int32) for r in rows],
-                "n_pieces": pd.array([None if r[0] is None else len(r[0]) for r in rows], "Int32"),
-                "scores": [r[1] for r in rows]})
+            found = pd.DataFrame([row(t) for t in texts], columns=["pieces", "n_pieces", "scores", "restored"])
+            yield found.astype({"n_pieces": "Int32", "restored": "boolean"})
 
-    encoded = docs.drop("pieces", "n_pieces", "scores").withColumn("__e", encode(F.col(text)))
+    encoded = docs.drop("pieces", "n_pieces", "scores", "restored").withColumn("__e", encode(F.col(text)))
     return encoded.select("*", "__e.*").drop("__e")
 
 
@@ -156,14 +173,9 @@ def decode_pieces(encoded: DataFrame, model: str, pieces: str = "pieces") -> Dat
     """Add ``decoded``, the text that the ids in ``pieces`` stand for; null for null."""
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        processor = SentencePieceProcessor(model_file=SparkFiles.get(model))
-        table = []
-        for i in range(processor.vocab_size()):
-            piece = processor.id_to_piece(i)
-            table.append(bytes([int(piece[3:5], 16)]) if processor.is_byte(i) else piece.replace(MARK, " ").encode())
+        lattice = load_lattice(SparkFiles.get(model), 1)
         for lists in batches:
-            yield pd.Series([None if ids is None else b"".join([table[i] for i in ids])[1:].decode("utf-8", "replace")
-                             for ids in lists], dtype=object)
+            yield pd.Series([None if ids is None else lattice.decode(ids) for ids in lists], dtype=object)
 
     return encoded.withColumn("decoded", decode(F.col(pieces)))
 
@@ -172,6 +184,4 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, the scores of its best segmentations, and whether decoding gives the text back."""
     model = ship_model(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    restored = decode_pieces(encode_texts(docs, model), model)
-    return restored.select("doc_id", "n_pieces", "scores", "pieces",
-                           F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    return encode_texts(docs, model).select("doc_id", "n_pieces", "scores", "pieces", "restored")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.words import unit_draw, words
-from rivulet.session import read_table
+from rivulet.session import read_table, store
 
 WORD = re.compile(r"[^\W_]+")
 QUOTE_MARKS = "\"'“”„«»‘’"
@@ -209,16 +209,21 @@ def fit_weights(hits: np.ndarray, toxic: np.ndarray, rounds: int = 500) -> tuple
     return tuple(float(w) for w in weights)
 
 
-def train_toxicity(labelled: DataFrame, *, max_rows: int = 20_000, seed: int = 0) -> ToxicityModel:
-    """Fit lexicon and weights on ``labelled`` (``doc_id``, ``text``, ``toxic``).
+def train_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = 10_000, seed: int = 0) -> ToxicityModel:
+    """Fit lexicon and weights on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``).
 
-    At most about ``max_rows`` rows are used, picked by a hash of their id and
-    text; rows without a label or text are left out. Without toxic examples
-    every text scores below one half.
+    About ``max_rows`` labels are used at most, picked by a hash of the id;
+    labels without a value and texts that are null are left out, and a repeated
+    id counts as toxic if one of its labels says so. Without toxic examples every
+    text scores below one half.
     """
-    usable = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
+    usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     share = min(1.0, max_rows / max(usable.count(), 1))
-    sample = usable.where(unit_draw(F.lit(seed), F.col("doc_id"), F.col("text")) < share)
+    picked = (usable.where(unit_draw(F.lit(seed), F.col("doc_id")) < share)
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    # The picked labels are bounded by max_rows, so the texts need no shuffle.
+    sample = store(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+                   .where(F.col("text").isNotNull()), "toxicity-sample")
     terms = learn_lexicon(sample)
     if not terms:
         return ToxicityModel()
@@ -254,12 +259,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return scored.withColumn("toxicity", 1 / (1 + F.exp(-logit)))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents of the training fold, by the checksum of the id; one label per id."""
-    one = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(one, "doc_id")
-
-
 def held_out(doc_id: Column) -> Column:
     """The fifth of the documents that training never sees."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
@@ -268,7 +267,8 @@ def held_out(doc_id: Column) -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and verdict of every document."""
     docs = read_table(spark, data_dir, "documents")
-    model = train_toxicity(training_rows(docs, read_table(spark, data_dir, "labels")))
+    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    model = train_toxicity(docs, labels)
     scored = score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), *HITS)
