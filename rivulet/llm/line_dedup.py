@@ -35,8 +35,8 @@ def _halves(line: Column, min_words: int) -> Column:
 
     def keys(shorter: Column) -> list[Column]:
         half = F.floor(shorter / 2).cast("int")
-        return [F.xxhash64(F.lit("first"), shorter, F.substring_index(plain, F.lit(" "), half)),
-                F.xxhash64(F.lit("last"), shorter, F.substring_index(plain, F.lit(" "), -half))]
+        return [F.xxhash64(F.lit("first"), shorter, F.call_function("substring_index", plain, F.lit(" "), half)),
+                F.xxhash64(F.lit("last"), shorter, F.call_function("substring_index", plain, F.lit(" "), -half))]
     return F.when(size >= min_words, F.array(*keys(size), *keys(size - 1)))
 
 

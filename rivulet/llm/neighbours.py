@@ -26,13 +26,15 @@ from rivulet.session import read_table, store
 class ForestSettings:
     """``trees`` in the forest; ``leaf_size``: rows a leaf should hold; ``sample``: rows the trees
     are grown from; ``max_leaves``: bound of a tree, and so of what is sent to the tasks;
-    ``visit``: candidates a query collects before it stops, repeats between trees included."""
+    ``visit``: share of a tree's rows that a query collects from the whole forest before it stops;
+    ``group_rows``: most rows of a leaf that one task compares at once."""
 
     trees: int = 8
-    leaf_size: int = 100
+    leaf_size: int = 400
     sample: int = 50_000
     max_leaves: int = 4096
-    visit: int = 6_000
+    visit: float = 1.0
+    group_rows: int = 20_000
 
 
 class Forest:
@@ -96,9 +98,23 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def euclidean(a: Column, b: Column) -> Column:
-    squares = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+def compare_leaf(k: int):
+    """A function that gives each query of a leaf its ``k + 1`` nearest distinct vectors there, ties included."""
+    def compare(queries: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
+        found = {"query_id": [], "score": [], "ids": []}
+        if len(queries) and len(filed):
+            vectors = np.stack(filed["v"]).astype(float)
+            for query, vector in zip(queries["query_id"], queries["q"], strict=True):
+                scores = np.sqrt(((vectors - np.asarray(vector, float)) ** 2).sum(axis=1))
+                bound = np.partition(scores, k)[k] if len(scores) > k else np.inf
+                near = np.flatnonzero(scores <= bound)
+                found["query_id"] += [query] * len(near)
+                found["score"] += scores[near].tolist()
+                found["ids"] += filed["ids"].iloc[near].tolist()
+        # Empty answers need their types spelled out.
+        return pd.DataFrame({"query_id": pd.array(found["query_id"], "Int64"), "score": pd.array(found["score"], "Float64"),
+                             "ids": pd.Series(found["ids"], dtype=object)})
+    return compare
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, *, key: str = "vec_id",
@@ -133,11 +149,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, *, key
     @F.pandas_udf("array<long>")
     def visits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield batch.map(lambda v: shared.value.visit(np.asarray(v, float), sizes, settings.visit))
+            yield batch.map(lambda v: shared.value.visit(np.asarray(v, float), sizes, max(settings.visit * total, 20 * k)))
 
     queries = rows.where(F.col("query")).select(F.col("id").alias("query_id"), F.col("v").alias("q")).distinct()
-    walked = queries.withColumn("leaf", F.explode(visits("q")))
-    measured = (walked.join(index, "leaf").select("query_id", "ids", euclidean(F.col("q"), F.col("v")).alias("score"))
+    parts = -(-max(sizes.values(), default=1) // settings.group_rows)
+    walked = (queries.withColumn("leaf", F.explode(visits("q")))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    split = index.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(parts)).cast("int"))
+    measured = (walked.groupBy("leaf", "part").cogroup(split.groupBy("leaf", "part"))
+                .applyInPandas(compare_leaf(k), "query_id long, score double, ids array<long>")
                 .select("query_id", "score", F.explode("ids").alias(key)).where(F.col(key) != F.col("query_id")))
     best = Window.partitionBy("query_id").orderBy("score", key)
     # The same candidate comes from several trees with the same distance; dense_rank counts it once.

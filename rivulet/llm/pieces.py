@@ -33,7 +33,8 @@ PARTS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 # Scores from here down say that a piece has none.
 PLACEHOLDER = -1e8
 # Words remembered by a task; the memory starts afresh when it is full.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+ROWS_AT_ONCE = 500
 MODEL_FILE = "piece_bpe_32k.model"
 ENCODED = "pieces array<int>, n_pieces int, scores array<double>, restored boolean"
 
@@ -65,8 +66,12 @@ class PieceLattice:
         self._table = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                        else model.id_to_piece(i).replace(MARK, " ").encode() for i in range(model.vocab_size())]
 
-    def search(self, text: str, n: int) -> list[Segmentation]:
-        """The ``n`` best segmentations of ``text``, best first; ties keep the order of the search."""
+    def search(self, text: str, n: int, last_path: bool = True) -> list[Segmentation]:
+        """The ``n`` best segmentations of ``text``, best first; ties keep the order of the search.
+
+        The estimates are exact, so the score of the next segmentation is known
+        before its path is complete: without ``last_path`` the last one has no ids.
+        """
         size = len(text)
         best, arcs = [0.0] + [-inf] * size, [[] for _ in range(size + 1)]
         pieces = list(self._pieces.iter(text))
@@ -86,6 +91,9 @@ class PieceLattice:
         found: list[Segmentation] = []
         pushed = 0
         while queue and len(found) < n:
+            if not last_path and found and len(found) == n - 1:
+                found.append((-queue[0][0], ()))
+                break
             _, _, at, behind, path = heappop(queue)
             if at == 0:
                 ids = []
@@ -107,7 +115,7 @@ class PieceLattice:
             if found is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
-                (score, pieces), *rest = self.search(part, self.n_best)
+                (score, pieces), *rest = self.search(part, self.n_best, last_path=self.n_best == 1)
                 found = known[part] = (pieces, score, [score - other for other, _ in rest])
             ids += found[0]
             total += found[1]
@@ -162,8 +170,11 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", *, n_best: int
             return np.array(ids, np.int32), len(ids), scores, lattice.decode(ids) == value
 
         for texts in batches:
-            found = pd.DataFrame([row(t) for t in texts], columns=["pieces", "n_pieces", "scores", "restored"])
-            yield found.astype({"n_pieces": "Int32", "restored": "boolean"})
+            # Small parts, so that a batch of long texts does not hold all its pieces at once.
+            for start in range(0, len(texts), ROWS_AT_ONCE):
+                found = pd.DataFrame([row(t) for t in texts[start:start + ROWS_AT_ONCE]],
+                                     columns=["pieces", "n_pieces", "scores", "restored"])
+                yield found.astype({"n_pieces": "Int32", "restored": "boolean"})
 
     encoded = docs.drop("pieces", "n_pieces", "scores", "restored").withColumn("__e", encode(F.col(text)))
     return encoded.select("*", "__e.*").drop("__e")
