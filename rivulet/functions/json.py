@@ -1,14 +1,11 @@
 """Strict decoding and encoding of JSON messages.
 
-A message decodes when its value is one complete JSON object whose present
-fields fit their declared types. Field names match exactly; unknown fields are
-ignored; missing fields and JSON null give null. A number sent for a text
-field, a quoted number or a fraction sent for a numeric field, and values that
-are null, empty, truncated or not an object make the message undecodable.
-
-Numeric checks come from ``from_json`` with a corrupt-record column; text
-checks use the JSON type recorded by ``try_parse_json`` (``from_json`` would
-silently turn a number into text).
+A message decodes when its value is one complete JSON object, with nothing but
+JSON white space around it, and its present fields fit their declared types.
+Field names match exactly; unknown fields are ignored, repeated ones included;
+missing fields and JSON null give null. A number sent for a text field, a
+quoted number or a fraction sent for a numeric field, and values that are null,
+empty, truncated or not an object make the message undecodable.
 """
 
 from __future__ import annotations
@@ -20,10 +17,8 @@ from pyspark.sql import functions as F
 
 _CORRUPT = "_corrupt_record"
 _TEXT_TYPES = ("STRING", "VOID")
-
-
-def _path(name: str) -> str:
-    return "$['" + name.replace("'", "\\'") + "']"
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 @dataclass(frozen=True)
@@ -38,42 +33,34 @@ class JsonShape:
 
     def decode(self, value: Column) -> tuple[Column, Column]:
         """Return ``(record, ok)``: the decoded struct and whether it decoded."""
-        schema = self.ddl + f", `{_CORRUPT}` string"
-        parsed = F.from_json(value, schema,
-                             {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-        variant = F.try_parse_json(value)
-        trimmed = F.trim(value)
-        checks = [
-            value.isNotNull(),
-            trimmed.startswith("{") & trimmed.endswith("}"),
-            F.schema_of_variant(variant).startswith("OBJECT"),
-            parsed[_CORRUPT].isNull(),
-        ]
-        for name, dtype in self.fields:
-            kind = dtype.replace(" ", "").lower()
-            checks.append(_text_check(variant, name, kind))
-        ok = checks[0]
-        for check in checks[1:]:
-            ok = ok & F.coalesce(check, F.lit(False))
+        parsed = F.from_json(value, self.ddl + f", `{_CORRUPT}` string", _STRICT)
+        members = F.map_entries(F.from_json(value, "map<string,variant>", _STRICT))
+        typed = F.forall(members, lambda m: self._fits(m["key"], m["value"]))
+        ok = is_json_object(value) & parsed[_CORRUPT].isNull() & F.coalesce(typed, F.lit(True))
         record = F.struct(*[parsed[n].alias(n) for n, _ in self.fields])
         return record, F.coalesce(ok, F.lit(False))
 
+    def _fits(self, name: Column, member: Column) -> Column:
+        """``from_json`` turns numbers into text and some texts into numbers; this tells them apart."""
+        fits = F.lit(True)
+        for field, dtype in self.fields:
+            fits = F.when(name == field, _has_type(member, dtype.replace(" ", "").lower())).otherwise(fits)
+        return F.coalesce(fits, F.lit(True))
+
+
+def _has_type(member: Column, kind: str) -> Column:
+    if kind.startswith("map<string,"):
+        items = F.map_values(F.try_variant_get(member, "$", "map<string,variant>"))
+        return F.forall(items, lambda x: _is_scalar(x, kind[len("map<string,"):-1]))
+    if kind.startswith("array<"):
+        items = F.try_variant_get(member, "$", "array<variant>")
+        return F.forall(items, lambda x: _is_scalar(x, kind[len("array<"):-1]))
+    return _is_scalar(member, kind)
+
 
-def _text_check(variant: Column, name: str, kind: str) -> Column:
-    path = _path(name)
-    member_type = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    if kind == "string":
-        return F.coalesce(member_type.isin(*_TEXT_TYPES), F.lit(True))
-    if kind == "map<string,string>":
-        entries = F.try_variant_get(variant, path, "map<string,variant>")
-        all_text = F.forall(F.map_values(entries),
-                            lambda x: x.isNull() | F.schema_of_variant(x).isin(*_TEXT_TYPES))
-        return F.coalesce(all_text, F.lit(True))
-    if kind == "array<string>":
-        items = F.try_variant_get(variant, path, "array<variant>")
-        all_text = F.forall(items, lambda x: x.isNull() | F.schema_of_variant(x).isin(*_TEXT_TYPES))
-        return F.coalesce(all_text, F.lit(True))
-    return F.lit(True)
+def _is_scalar(value: Column, kind: str) -> Column:
+    is_text = F.schema_of_variant(value).isin(*_TEXT_TYPES)
+    return value.isNull() | (is_text if kind == "string" else F.schema_of_variant(value) != "STRING")
 
 
 VISIT = JsonShape((("id", "string"), ("date", "string"), ("pageId", "int"),
@@ -92,12 +79,17 @@ PRODUCT = JsonShape((("id", "bigint"), ("categoryId", "bigint"), ("code", "strin
 
 
 def is_json_object(value: Column) -> Column:
-    """True when ``value`` is one complete JSON object (any members)."""
-    trimmed = F.trim(value)
-    return F.coalesce(
-        value.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-        & F.schema_of_variant(F.try_parse_json(value)).startswith("OBJECT"),
-        F.lit(False))
+    """True when ``value`` is one complete JSON object (any members) and nothing else.
+
+    Spark's parsers stop after the first value. As the only element of an array,
+    and as the first of two, a value must leave the array's own end in place,
+    so anything behind the object is noticed.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    opens = value.rlike(r"\A[ \t\r\n]*\{")
+    sound = F.from_json(value, f"`{_CORRUPT}` string", _STRICT)[_CORRUPT].isNull()
+    return F.coalesce(opens & alone & followed & sound, F.lit(False))
 
 
 def encode(record: Column) -> Column:

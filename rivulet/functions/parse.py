@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import split_trimmed
 
 # A base-10 integer: optional sign, digits, no spaces.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits, optional fraction or exponent,
 # surrounding spaces allowed.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_PATTERN = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def strict_long(text: Column) -> Column:

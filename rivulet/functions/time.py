@@ -34,7 +34,7 @@ def utc_day(ms: Column) -> Column:
 
 def utc8_day_key(ms: Column) -> Column:
     """Calendar day of ``ms`` in UTC+8 as ``yyyyMMdd``."""
-    return F.date_format(utc_day(ms + F.lit(UTC8_OFFSET_MS)), "yyyyMMdd")
+    return F.replace(utc_day(ms + F.lit(UTC8_OFFSET_MS)).cast("string"), F.lit("-"), F.lit(""))
 
 
 def wall_clock(ms: Column, offset_ms: int) -> Column:
@@ -47,6 +47,9 @@ def wall_clock(ms: Column, offset_ms: int) -> Column:
     return F.timestamp_add("MILLISECOND", ms + F.lit(offset_ms), epoch)
 
 
-def utc8_wall_time(ms: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Wall clock of ``ms`` in UTC+8, formatted; finer units are truncated."""
-    return F.date_format(wall_clock(ms, UTC8_OFFSET_MS), pattern)
+def utc8_wall_time(ms: Column, separator: str = " ", millis: bool = False) -> Column:
+    """Wall clock of ``ms`` in UTC+8 as ``yyyy-MM-dd HH:mm:ss``; finer units are cut off unless ``millis``."""
+    text = F.substring(wall_clock(ms, UTC8_OFFSET_MS).cast("string"), 1, 19)
+    text = text if separator == " " else F.replace(text, F.lit(" "), F.lit(separator))
+    fraction = F.lpad(F.pmod(ms, F.lit(MS_PER_SECOND)).cast("string"), 3, "0")
+    return F.concat(text, F.lit("."), fraction) if millis else text

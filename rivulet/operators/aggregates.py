@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import store
+
 
 def distinct_count(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Exact number of distinct non-null ``value`` per group (0 when all null).
@@ -87,8 +89,7 @@ def heavy_hitters(tokens: DataFrame, word: str, support: float, error: float) ->
     summaries = tokens.select(F.col(word).alias(word)).mapInPandas(
         summarise, "word string, est long, tokens long")
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est"), F.sum("tokens").alias("tokens"))
-    total = F.sum("tokens").over(Window.partitionBy())
-    return (merged.withColumn("_n", total)
-            .where(F.col("word").isNotNull()
-                   & (F.col("est") >= F.lit(support - error) * F.col("_n")))
+    merged = store(merged, "word-summaries")
+    total = merged.agg(F.sum("tokens")).first()[0] or 0
+    return (merged.where(F.col("word").isNotNull() & (F.col("est") >= (support - error) * total))
             .select(F.col("word"), F.col("est").alias("est_count")))

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast, one-shot pairing and versioned rule lookups."""
+"""Joins: one-shot pairing and versioned rule lookups."""
 
 from __future__ import annotations
 
@@ -9,21 +9,6 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.sequence import Running, ordered_scan
 
-# Largest number of rows a dimension may have to be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger tables are returned
-    unmarked and the join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def pair_once(left: DataFrame, right: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Pair left and right records per key as a two-input stream would.
 
@@ -66,7 +51,7 @@ def latest_version_before(events: DataFrame, versions: DataFrame, event_key: Col
     The version in effect is the one with the greatest ``version_time`` not
     after the event time, ties to the greatest ``version_order``. Versions are
     gathered per key into a sorted array and joined to the events on the key
-    alone (broadcast when the version table is small), and the array is
+    alone, and the array is
     searched per row, so no event is ever paired with several versions.
     Adds ``_version`` (a struct of ``payload``, or null) to ``events``.
     """
@@ -76,7 +61,7 @@ def latest_version_before(events: DataFrame, versions: DataFrame, event_key: Col
                    *[F.col(c).alias(f"_vo{i}") for i, c in enumerate(version_order)],
                    *[F.col(c) for c in payload]))).alias("_versions")))
     joined = (events.withColumn("_ek", event_key).withColumn("_et", event_time)
-              .join(broadcast_if_small(per_key), F.col("_ek") == F.col("_vk"), "left"))
+              .join(per_key, F.col("_ek") == F.col("_vk"), "left"))
     in_effect = F.filter(F.col("_versions"), lambda v: v["_vt"] <= F.col("_et"))
     chosen = F.element_at(in_effect, -1)
     return (joined.withColumn("_version", F.when(F.size(in_effect) > 0,

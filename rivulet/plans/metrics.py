@@ -50,12 +50,10 @@ def current_rule_targets(rules: DataFrame) -> DataFrame:
 
 def metric_rule_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed metrics with a ``target_id`` tag built from the current rules."""
-    from rivulet.operators.joins import broadcast_if_small
-
     rules = current_rule_targets(alert_rules(spark, data_dir)).select(
         F.col("rule_type").alias("_type"), F.col("target").alias("_target"))
     metrics = typed_metrics(metric_points(spark, data_dir)).withColumn("_type", _tag("type"))
-    joined = metrics.join(broadcast_if_small(rules), "_type", "left")
+    joined = metrics.join(rules, "_type", "left")
     target_id = F.concat(text_or_null(F.col("_target")), text_or_null(_tag("type_id")))
     return joined.select("name", "ts_ms", "fields", with_tag(F.col("tags"), "target_id", target_id).alias("tags"),
                          target_id.alias("target_id"))
@@ -103,9 +101,10 @@ def metric_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     df = metric_points(spark, data_dir)
     used, top = _field("used"), _field("max")
     pct = F.when(used.isNotNull() & top.isNotNull() & (top != 0), used / top * F.lit(100.0))
-    kept = F.map_filter(F.col("fields"), lambda k, v: k != F.lit("usedPercent"))
+    kept = F.map_filter(F.col("fields"), lambda k, v: (k != F.lit("usedPercent")) & v.isNotNull())
     fields = F.when(pct.isNotNull(), F.map_concat(kept, F.create_map(F.lit("usedPercent"), pct))).otherwise(kept)
-    record = F.struct(F.col("name"), F.col("ts_ms").alias("timestamp"), fields.alias("fields"), F.col("tags"))
+    record = F.struct(F.col("name"), F.col("ts_ms").alias("timestamp"), fields.alias("fields"),
+                      F.map_filter("tags", lambda k, v: v.isNotNull()).alias("tags"))
     return df.select(F.to_json(record).alias("value"))
 
 

@@ -21,6 +21,8 @@ from rivulet.session import new_output_dir, read_table
 VISIT_COLUMNS = ["visit_id", "visit_date", "page_id", "user_id", "url", "app_id",
                  "event_ms", "arrival_ms", "dwell_ms"]
 # Order that breaks ties between rows of one visit id arriving together.
+# Tasks that share the writing of one day of the visit history.
+FILES_PER_DAY = 8
 VISIT_TIE_ORDER = ["event_ms", "visit_date", "page_id", "user_id", "url", "app_id", "dwell_ms"]
 DEDUP_TTL_MS = 36 * MS_PER_HOUR
 LATENESS_ALLOWANCE_MS = 10_000
@@ -135,7 +137,10 @@ def visit_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = new_output_dir(spark, "visit_history")
     source = visits(spark, data_dir)
-    source.write.partitionBy("visit_date").parquet(out)
+    # Folders go by a copy of the date, since an empty date would read back as null; a few tasks write each folder.
+    (source.withColumn("visit_day", F.col("visit_date"))
+     .repartition("visit_day", F.pmod(F.xxhash64("visit_id"), F.lit(FILES_PER_DAY)))
+     .write.partitionBy("visit_day").parquet(out))
     return read_history(spark, out, source.schema)
 
 
@@ -250,17 +255,31 @@ SELECT visit_date, CAST(rank AS INTEGER) AS rank, page_id, uv FROM (
 """
 
 
-def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits split into sessions ending after 30 idle minutes."""
+def visits_in_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First sightings of all visits with a user, each with the start of its session."""
     df = visits(spark, data_dir).where(F.col("user_id").isNotNull())
     once = first_per_key(df, "visit_id", ["arrival_ms", *VISIT_TIE_ORDER])
-    sessions = assign_sessions(once, ["user_id"], "event_ms", SESSION_GAP_MS, tie=["visit_id"])
+    return assign_sessions(once, ["user_id"], "event_ms", SESSION_GAP_MS, tie=["visit_id"])
+
+
+def app_sessions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and their mean length per app and UTC day, both of the session's first visit."""
+    first = F.min_by("app_id", F.struct("event_ms", "arrival_ms", "visit_id"))
+    sessions = visits_in_sessions(spark, data_dir).groupBy("user_id", "session_start").agg(
+        first.alias("app_id"), (F.max("event_ms") - F.min("event_ms")).alias("length"))
+    return (sessions.groupBy("app_id", utc_day(F.col("session_start")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.avg("length").alias("mean_length_ms")))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits split into sessions ending after 30 idle minutes."""
+    sessions = visits_in_sessions(spark, data_dir)
     return (sessions.groupBy("user_id", "session_start")
             .agg(F.max("event_ms").alias("session_end"), F.count(F.lit(1)).alias("visits"),
                  F.count_distinct("page_id").alias("pages")))
 
 
-USER_SESSIONS_SQL = """
+_NUMBERED_SESSIONS_SQL = """
 WITH once AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY arrival_ms, event_ms,
       visit_date NULLS FIRST, page_id NULLS FIRST, user_id NULLS FIRST, url NULLS FIRST,
@@ -271,17 +290,28 @@ gaps AS (SELECT *, CASE WHEN lag(event_ms) OVER (PARTITION BY user_id ORDER BY e
       THEN 1 ELSE 0 END AS starts FROM once),
 numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_ms, visit_id
       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM gaps)
+"""
+
+USER_SESSIONS_SQL = _NUMBERED_SESSIONS_SQL + """
 SELECT user_id, min(event_ms) AS session_start, max(event_ms) AS session_end, count(*) AS visits,
        count(DISTINCT page_id) AS pages
 FROM numbered GROUP BY user_id, sid
 """
 
+APP_SESSIONS_PER_DAY_SQL = _NUMBERED_SESSIONS_SQL + """, sessions AS (
+  SELECT arg_min(struct_pack(a := app_id), (event_ms, arrival_ms, visit_id)).a AS app_id,
+         min(event_ms) AS starts, max(event_ms) - min(event_ms) AS length
+  FROM numbered GROUP BY user_id, sid)
+SELECT app_id, CAST(make_timestamp(starts * 1000) AS DATE) AS day, count(*) AS sessions, avg(length) AS mean_length_ms
+FROM sessions GROUP BY ALL
+"""
+
 
 def behaviour_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits encoded as user-behaviour JSON messages (numbers quoted, UTC+8 time)."""
-    df = visits(spark, data_dir).where(F.col("user_id").rlike("^user:[0-9]+$")
+    df = visits(spark, data_dir).where(F.col("user_id").rlike(r"\Auser:[0-9]+\z")
                                        & F.col("page_id").isNotNull() & F.col("app_id").isNotNull())
-    ts = F.concat(utc8_wall_time(F.col("event_ms"), "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit("+08:00"))
+    ts = F.concat(utc8_wall_time(F.col("event_ms"), "T", millis=True), F.lit("+08:00"))
     record = F.struct(F.substring(F.col("user_id"), 6, 1 << 30).alias("user_id"),
                       F.col("page_id").cast("string").alias("item_id"),
                       F.col("app_id").alias("category_id"), F.lit("pv").alias("behavior"),

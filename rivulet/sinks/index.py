@@ -7,33 +7,25 @@ from typing import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Outcomes of one index write, as reported by the client.
-OUTCOME_OK = "ok"
-OUTCOME_REJECTED = "rejected_execution"   # the node's queue was full
-OUTCOME_TIMEOUT = "socket_timeout"
-OUTCOME_IO = "io_error"
+# What the client reports after a write that succeeded.
+SUCCESSES = ("created", "updated")
+REJECTED = "rejected_execution"   # the node's queue was full
+TIMEOUT = "socket_timeout"
+IO_ERROR = "io_error"
 # An I/O error with this text means the client gave up retrying.
 MAX_RETRY_TIMEOUT_TEXT = "max retry timeout"
-DEFAULT_MAX_ATTEMPTS = 3
 
 
-def route_failures(outcomes: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
-    """Decide what happens to each index write outcome.
+def route_failures(reports: DataFrame) -> DataFrame:
+    """The failed writes among ``reports`` (``outcome``, ``message``), each with its ``action``.
 
-    Input columns: ``doc_id``, ``attempt`` (1-based), ``outcome``, ``message``.
-    In order: a success is ``done``; a rejected execution is retried until
-    ``max_attempts`` and then dead-lettered; a socket timeout and an I/O error
-    mentioning ``max retry timeout`` are dropped to the dead-letter table;
-    anything else fails the job. Adds ``action`` and ``dead_letter``.
+    Rejected writes are to ``retry``; timeouts, and I/O errors after exhausted
+    retries, are to ``drop``; anything else must ``fail`` the job.
     """
     outcome, message = F.col("outcome"), F.coalesce(F.col("message"), F.lit(""))
-    action = (F.when(outcome == OUTCOME_OK, F.lit("done"))
-              .when((outcome == OUTCOME_REJECTED) & (F.col("attempt") < max_attempts), F.lit("retry"))
-              .when(outcome == OUTCOME_REJECTED, F.lit("drop"))
-              .when(outcome == OUTCOME_TIMEOUT, F.lit("drop"))
-              .when((outcome == OUTCOME_IO) & message.contains(MAX_RETRY_TIMEOUT_TEXT), F.lit("drop"))
-              .otherwise(F.lit("fail")))
-    return outcomes.withColumn("action", action).withColumn("dead_letter", F.col("action") == "drop")
+    failed = reports.where(~F.coalesce(outcome.isin(*SUCCESSES), F.lit(False)))
+    dropped = (outcome == TIMEOUT) | ((outcome == IO_ERROR) & message.contains(MAX_RETRY_TIMEOUT_TEXT))
+    return failed.withColumn("action", F.when(outcome == REJECTED, "retry").when(dropped, "drop").otherwise("fail"))
 
 
 def index_documents(docs: DataFrame, client_factory: Callable[[], object], bulk_size: int = 10) -> None:
