@@ -84,12 +84,12 @@ def test_quality_rules_remove_lines_and_reject_documents(spark):
 
 
 def test_license_phrases_and_notices(spark):
-    texts = ["CC BY, and again cc-by!", "Licensed under the new Apache License, Version 2.0", "nothing here", None,
+    texts = ["CC BY, and again cc-by!", "Licensed under the Apache License, Version 2.0", "nothing here", None,
              "GNU General Public License; all rights reserved"]
     got = scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()
     assert [(r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"]) for r in got] == [
-        (2, 0, 4, "cc-by", "cc-by"), (0, None, None, "", ""), (0, None, None, "", ""), (0, None, None, "", ""),
-        (2, 1, 4, "gpl,reserved", "gpl,reserved")] or got[1]["labels"] == "apache"
+        (2, 0, 4, "cc-by", "cc-by"), (0, None, None, "", "apache"), (0, None, None, "", ""), (0, None, None, "", ""),
+        (2, 1, 4, "gpl,reserved", "gpl,reserved")]
 
 
 def test_mix_comes_near_its_targets_and_repeats_itself(spark):
