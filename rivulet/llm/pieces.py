@@ -2,10 +2,11 @@
 
 A forward Viterbi pass finds the best score from the start of a text to every
 position. Those scores are exact estimates for an A* search that runs backwards
-from the end, so its complete paths come out best first. No piece of the
-vocabulary has a word mark behind another letter, so the lattice falls apart
-before every word mark: words are searched one by one, and remembered, and the
-N best segmentations of a text are put together from those of its words.
+from the end, so its complete paths come out best first. The lattice falls apart
+wherever no piece of the vocabulary can span: before every word mark and, in most
+vocabularies, between letters and other characters. The parts are searched one by
+one, and remembered, and the N best segmentations of a text are put together from
+those of its parts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ import re
 from dataclasses import dataclass, field
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
+from itertools import chain
 from math import inf
+from operator import itemgetter
 from typing import Iterator, Sequence
 
 import ahocorasick
@@ -29,10 +32,10 @@ from sentencepiece import SentencePieceProcessor
 from rivulet.session import read_table
 
 MARK = "▁"
-PARTS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+WORDS = f"{MARK}+[^{MARK}]*|[^{MARK}]+"
 # Scores from here down say that a piece has none.
 PLACEHOLDER = -1e8
-# Words remembered by a task; the memory starts afresh when it is full.
+# Parts remembered by a task; the memory starts afresh when it is full.
 REMEMBERED = 400_000
 ROWS_AT_ONCE = 500
 MODEL_FILE = "piece_bpe_32k.model"
@@ -62,6 +65,11 @@ class PieceLattice:
             if len(piece) == 1:
                 self._characters.add(piece)
         self._pieces.make_automaton()
+        letters = "".join(sorted(c for c in self._characters if c.isalpha()))
+        finer = re.compile(f"{MARK}*(?:[{letters}]+|[^{letters}{MARK}]+)|{MARK}+" if letters else WORDS)
+        # Parts that match every piece as a whole never cut through one.
+        whole = all(finer.fullmatch(model.id_to_piece(i)) for i in usual)
+        self._parts = finer if whole else re.compile(WORDS)
         self._byte_score = worst - 1
         self._table = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                        else model.id_to_piece(i).replace(MARK, " ").encode() for i in range(model.vocab_size())]
@@ -81,11 +89,12 @@ class PieceLattice:
                     ids = tuple(self._bytes[b] for b in letter.encode("utf-8", "replace"))
                     pieces.append((at, (1, self._byte_score * len(ids), ids)))
             pieces.sort(key=lambda piece: piece[0])
-        for last, (length, score, ids) in pieces:
-            start, last = last + 1 - length, last + 1
-            arcs[last].append((start, score, ids))
-            if best[start] + score > best[last]:
-                best[last] = best[start] + score
+        for last, piece in pieces:
+            last += 1
+            arcs[last].append(piece)
+            score = best[last - piece[0]] + piece[1]
+            if score > best[last]:
+                best[last] = score
         # Queue entries: minus the best total through here, a tie breaker, position, score behind it, pieces behind it.
         queue: list = [(-best[size], 0, size, 0.0, None)]
         found: list[Segmentation] = []
@@ -102,27 +111,26 @@ class PieceLattice:
                     ids += piece
                 found.append((behind, tuple(ids)))
                 continue
-            for start, score, piece in arcs[at]:
+            for length, score, piece in arcs[at]:
                 pushed += 1
-                heappush(queue, (-(best[start] + score + behind), pushed, start, behind + score, (piece, path)))
+                start, score = at - length, score + behind
+                heappush(queue, (-(best[start] + score), pushed, start, score, (piece, path)))
         return found
 
     def encode(self, text: str) -> tuple[list[int], list[float]]:
         """The ids of the best segmentation and the scores of the ``n_best`` best."""
-        ids, total, near, known, others = [], 0.0, [], self._known, self.n_best - 1
-        for part in PARTS.findall(MARK + text.replace(" ", MARK)) if text else ():
-            found = known.get(part)
-            if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                (score, pieces), *rest = self.search(part, self.n_best, last_path=self.n_best == 1)
-                found = known[part] = (pieces, score, [score - other for other, _ in rest])
-            ids += found[0]
-            total += found[1]
-            # Only the words with the smallest losses can take part in the next best segmentations.
-            if others and found[2] and (len(near) < others or found[2][0] < near[-1][0]):
-                near = sorted([*near, found[2]])[:others]
-        return ids, [total - loss for loss in smallest_sums(near, self.n_best)]
+        parts, known = self._parts.findall(MARK + text.replace(" ", MARK)) if text else [], self._known
+        if len(known) >= REMEMBERED:
+            known.clear()
+        for part in set(parts).difference(known):
+            (score, pieces), *rest = self.search(part, self.n_best, last_path=self.n_best == 1)
+            known[part] = (pieces, score, tuple([score - other for other, _ in rest]))
+        found = [known[part] for part in parts]
+        total = sum(map(itemgetter(1), found))
+        # Only the parts with the smallest losses can take part in the next best segmentations.
+        near = nsmallest(self.n_best - 1, filter(None, map(itemgetter(2), found)))
+        return (list(chain.from_iterable(map(itemgetter(0), found))),
+                [total - loss for loss in smallest_sums(near, self.n_best)])
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that ``ids`` stand for, without the space that encoding puts in front."""
