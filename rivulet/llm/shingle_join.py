@@ -32,6 +32,8 @@ from rivulet.session import read_table, store
 # Size classes grow by this factor; a set also visits the next class when it can link into it.
 CLASS_GROWTH = 1.25
 SKETCH_BITS = 256
+# From so many blocks on, linked sets differ in all non-empty ones less than once in 10^12 times.
+MANY_BLOCKS = 48
 LEADERS = 8
 LEADER_ROUNDS = 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +73,11 @@ def size_classes(size: int, threshold: int) -> list[int]:
 
 
 def prefix(shingles: np.ndarray, threshold: int) -> np.ndarray:
-    """Hashes of the blocks of a set, for each of its size classes."""
+    """Hashes of the blocks of a set, for each of its size classes.
+
+    Empty blocks agree between unrelated sets. They count only in short sets with
+    so many of them that a linked set may agree on no other block.
+    """
     tokens = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles * _MIX, dtype=np.uint64)])
     for size_class in size_classes(len(shingles), threshold):
@@ -79,8 +85,14 @@ def prefix(shingles: np.ndarray, threshold: int) -> np.ndarray:
         blocks = most_different(largest, largest, threshold) + 1
         if blocks > 1:  # else only equal sets link, and those share a group already
             borders = (np.arange(1, blocks, dtype=np.float64) * (2.0 ** 64 / blocks)).astype(np.uint64)
-            ends = sums[np.concatenate([[0], np.searchsorted(shingles, borders), [len(shingles)]])]
-            block = ends[1:] - ends[:-1] + np.arange(blocks, dtype=np.uint64) * _STEPS[0] + np.uint64(size_class)
+            ends = np.concatenate([[0], np.searchsorted(shingles, borders), [len(shingles)]])
+            block = (sums[ends[1:]] - sums[ends[:-1]] + np.arange(blocks, dtype=np.uint64) * _STEPS[0]
+                     + np.uint64(size_class))
+            filled = ends[1:] > ends[:-1]
+            partner = min(largest, len(shingles) * 100 // threshold)
+            sure = blocks - most_different(len(shingles), partner, threshold)
+            if blocks >= MANY_BLOCKS or blocks - filled.sum() < sure:
+                block = block[filled]
             tokens.append((block ^ (block >> np.uint64(31))) * _STEPS[1])
     return np.concatenate(tokens).view(np.int64) if tokens else np.empty(0, np.int64)
 
