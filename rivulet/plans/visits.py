@@ -279,6 +279,45 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("page_id").alias("pages")))
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors went from one page to the next within a session, and how many of them.
+
+    Visits without a page take part in splitting the sessions only.
+    """
+    paged = visits_in_sessions(spark, data_dir).where(F.col("page_id").isNotNull())
+    steps = ordered_scan(paged.select("user_id", "event_ms", "arrival_ms", "visit_id", "session_start", "page_id"),
+                         ["user_id"], ["event_ms", "arrival_ms", "visit_id"],
+                         lags={"from_page": "page_id", "from_session": "session_start"})
+    return (steps.where(F.col("from_session") == F.col("session_start"))
+            .groupBy("from_page", F.col("page_id").alias("to_page"))
+            .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("user_id").alias("users")))
+
+
+def user_retention_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the users first seen on a UTC day who are active on each later day."""
+    df = visits(spark, data_dir).where(F.col("user_id").isNotNull())
+    # A user's set holds calendar days, so it stays small however many visits there are.
+    days = df.groupBy("user_id").agg(F.collect_set(utc_day(F.col("event_ms"))).alias("days"))
+    active = days.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    users = (active.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_after"))
+             .agg(F.count(F.lit(1)).alias("users")))
+    cohorts = users.where(F.col("days_after") == 0).select("cohort_day", F.col("users").alias("cohort_users"))
+    return users.join(cohorts, "cohort_day").select(
+        "cohort_day", "days_after", "cohort_users", "users", (F.col("users") / F.col("cohort_users")).alias("retention"))
+
+
+USER_RETENTION_BY_DAY_SQL = """
+WITH active AS (SELECT DISTINCT user_id, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day
+                FROM page_visits WHERE user_id IS NOT NULL),
+cohorts AS (SELECT user_id, min(day) AS cohort_day FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_day, count(*) AS cohort_users FROM cohorts GROUP BY cohort_day)
+SELECT cohort_day, day - cohort_day AS days_after, cohort_users, count(*) AS users,
+       count(*) / cohort_users AS retention
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_day)
+GROUP BY cohort_day, day, cohort_users
+"""
+
+
 _NUMBERED_SESSIONS_SQL = """
 WITH once AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY arrival_ms, event_ms,
@@ -307,6 +346,14 @@ FROM sessions GROUP BY ALL
 """
 
 
+PAGE_TRANSITIONS_SQL = _NUMBERED_SESSIONS_SQL + """
+SELECT from_page, page_id AS to_page, count(*) AS moves, count(DISTINCT user_id) AS users
+FROM (SELECT *, lag(page_id) OVER (PARTITION BY user_id, sid ORDER BY event_ms, arrival_ms, visit_id) AS from_page
+      FROM numbered WHERE page_id IS NOT NULL)
+WHERE from_page IS NOT NULL GROUP BY from_page, page_id
+"""
+
+
 def behaviour_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits encoded as user-behaviour JSON messages (numbers quoted, UTC+8 time)."""
     df = visits(spark, data_dir).where(F.col("user_id").rlike(r"\Auser:[0-9]+\z")

@@ -10,6 +10,7 @@ import pytest
 from rivulet.functions import json as js
 from rivulet.plans import metrics, topics, visits
 from tests import models
+from tests.compare import duck, multiset, rows_of
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -134,3 +135,15 @@ def test_student_age_lookup(spark, data_root, folder):
         want.append((p, o, d["name"], age, f"{d['name']} , {'null' if age is None else age}"))
     got = sorted(tuple(r) for r in topics.student_age_lookup(spark, data_dir).collect())
     assert got == sorted(want)
+
+
+def test_merged_feed_holds_every_visit_of_a_numbered_user_and_every_message(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    got = multiset(rows_of(topics.behaviour_feed_merge(spark, data_dir)))
+    viewed = duck(data_dir, """
+        SELECT 'visits', TRY_CAST(substr(user_id, 6) AS BIGINT), page_id, 'pv', make_timestamp(event_ms * 1000)
+        FROM page_visits WHERE regexp_full_match(user_id, 'user:[0-9]+') AND page_id IS NOT NULL
+          AND TRY_CAST(substr(user_id, 6) AS BIGINT) IS NOT NULL""")
+    sent = [("behaviour", r.user_id, r.item_id, r.behavior, r.ts)
+            for r in topics.behaviour_ingest(spark, data_dir).collect()]
+    assert got == multiset([*viewed, *sent])
