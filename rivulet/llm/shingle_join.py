@@ -32,8 +32,9 @@ from rivulet.session import read_table, store
 # Size classes grow by this factor; a set also visits the next class when it can link into it.
 CLASS_GROWTH = 1.25
 SKETCH_BITS = 256
-# From so many blocks on, linked sets differ in all non-empty ones less than once in 10^12 times.
-MANY_BLOCKS = 48
+# Shingles fall into blocks at random, so linked sets agree on more than a third of the filled blocks
+# on average. They differ in all of so many less than once in 10^12 times; further blocks add nothing.
+MANY_BLOCKS = 64
 LEADERS = 8
 LEADER_ROUNDS = 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -75,8 +76,9 @@ def size_classes(size: int, threshold: int) -> list[int]:
 def prefix(shingles: np.ndarray, threshold: int) -> np.ndarray:
     """Hashes of the blocks of a set, for each of its size classes.
 
-    Empty blocks agree between unrelated sets. They count only in short sets with
-    so many of them that a linked set may agree on no other block.
+    Long sets give their first ``MANY_BLOCKS`` blocks only. Empty blocks agree
+    between unrelated sets. They count only in short sets with so many of them
+    that a linked set may agree on no other block.
     """
     tokens = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles * _MIX, dtype=np.uint64)])
@@ -84,9 +86,10 @@ def prefix(shingles: np.ndarray, threshold: int) -> np.ndarray:
         largest = int(np.ceil(CLASS_GROWTH ** (size_class + 1))) - 1
         blocks = most_different(largest, largest, threshold) + 1
         if blocks > 1:  # else only equal sets link, and those share a group already
-            borders = (np.arange(1, blocks, dtype=np.float64) * (2.0 ** 64 / blocks)).astype(np.uint64)
-            ends = np.concatenate([[0], np.searchsorted(shingles, borders), [len(shingles)]])
-            block = (sums[ends[1:]] - sums[ends[:-1]] + np.arange(blocks, dtype=np.uint64) * _STEPS[0]
+            used = min(blocks, MANY_BLOCKS)
+            borders = (np.arange(1, used + (blocks > used), dtype=np.float64) * (2.0 ** 64 / blocks)).astype(np.uint64)
+            ends = np.concatenate([[0], np.searchsorted(shingles, borders), [len(shingles)] * (blocks == used)]).astype(int)
+            block = (sums[ends[1:]] - sums[ends[:-1]] + np.arange(used, dtype=np.uint64) * _STEPS[0]
                      + np.uint64(size_class))
             filled = ends[1:] > ends[:-1]
             partner = min(largest, len(shingles) * 100 // threshold)
