@@ -6,6 +6,8 @@ Every job reads the whole table; the streaming forms live in
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from rivulet.operators.sequence import Running, ordered_scan
 from rivulet.operators.sessions import assign_sessions
 from rivulet.operators.windows import flag_late, window_start
 from rivulet.session import new_output_dir, read_table
+from rivulet.streaming.jobs import run_user_groups
 
 VISIT_COLUMNS = ["visit_id", "visit_date", "page_id", "user_id", "url", "app_id",
                  "event_ms", "arrival_ms", "dwell_ms"]
@@ -369,3 +372,18 @@ def behaviour_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def behaviour_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unkeyed behaviour messages to publish to the behaviour topic."""
     return behaviour_messages(spark, data_dir)
+
+
+def visit_parity_split(spark: SparkSession, data_dir: str, labels: Sequence[str] = ("even", "odd")) -> DataFrame:
+    """The visit stream split into even and odd users, each group delivered to a folder of its own."""
+    out, checkpoint = new_output_dir(spark, "user_groups"), new_output_dir(spark, "user_groups_checkpoint")
+    schema = visits(spark, data_dir).schema
+    # The pattern matches the table both as one file and as a folder of files.
+    run_user_groups(spark, f"{data_dir}/page_visits.parquet*", schema, out, checkpoint, labels)
+    return spark.read.schema(schema.add("label", "string")).parquet(out).select("label", *VISIT_COLUMNS)
+
+
+VISIT_PARITY_SPLIT_SQL = """
+SELECT CASE WHEN right(user_id, 1) IN ('0', '2', '4', '6', '8') THEN 'even' ELSE 'odd' END AS label, *
+FROM page_visits WHERE regexp_full_match(user_id, 'user:[0-9]+')
+"""

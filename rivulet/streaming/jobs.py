@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rivulet.functions.keys import visit_key
+from rivulet.functions.keys import parity_label, visit_key
 from rivulet.functions.text import tokens
 from rivulet.operators.latest import latest_per_key
 
@@ -101,6 +101,18 @@ def run_visit_history(spark: SparkSession, source: str, table_dir: str, checkpoi
                 checkpoint, available_now, "1 minute")
 
 
+def run_user_groups(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
+                    labels: Sequence[str] = ("even", "odd"), available_now: bool = True):
+    """Deliver the visits of even and of odd user numbers to a folder each.
+
+    The folders are ``label=even`` and ``label=odd`` below ``out_dir``, written in
+    one pass; the file sink's log keeps every row there once across restarts.
+    """
+    visits = stream_folder(spark, source, schema).withColumn("label", parity_label(F.col("user_id")))
+    return _run(visits.where(F.col("label").isin(*labels)).writeStream.format("parquet")
+                .partitionBy("label").option("path", out_dir), checkpoint, available_now, "1 minute")
+
+
 def run_word_counts(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
                     mode: str = "keep_case", available_now: bool = True):
     """Running word counts over arriving text lines, set per token in the store."""
