@@ -1,11 +1,13 @@
-"""Main text of web pages, by differencing each page with the nearest pages of its site.
-
-Pages of one host are lined up by URL path. Each page's lines of text are
-aligned with those of the page before and after it (longest common
-subsequence), and lines that they share are deleted as site furniture. Markup
-helps where it is explicit: navigation, adverts, forms and the like never give
-lines, and lines inside an article element stay even if another page repeats
-the article.
+"""Main text of web pages, by their markup, or else by differencing each page with the nearest pages of its site.
+
+Navigation, adverts, forms and the like never give lines. A page with an
+article element gives the lines inside it, whatever other pages hold: articles
+of one site quote the same sentences, which belong to each of them.
+
+Pages without one are compared. Pages of one host are lined up by URL path,
+each page's lines of text are aligned with those of the page before and after it
+(longest common subsequence), and lines that they share are deleted as site
+furniture.
 """
 
 from __future__ import annotations

@@ -37,6 +37,13 @@ def test_lines_shared_with_the_nearest_page_go(spark):
                    2: "Story newts is about newts and nothing but newts.", 9: "", 10: ""}
 
 
+def test_sentences_that_articles_share_stay(spark):
+    page = "<div>Our site</div><article><p>All about {0}.</p><p>To be continued.</p></article>"
+    rows = [(i, f"http://h.example/{i}", page.format(w)) for i, w in enumerate(["frogs", "toads"])]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id")
+    assert [r["text"] for r in got.collect()] == [f"All about {w}.\n\nTo be continued." for w in ("frogs", "toads")]
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
