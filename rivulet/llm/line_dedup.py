@@ -22,6 +22,7 @@ from rivulet.session import read_table, store
 
 # Word-pair hashes are cut to 40 bits so that their sum over a line cannot overflow.
 PAIR_BITS = 40
+WORD = r"[^\x20\x09-\x0D]"
 
 
 def _halves(line: Column, min_words: int) -> Column:
@@ -111,15 +112,16 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", *, min
 
     Earlier goes by ``key`` (nulls last), then text, then line number; the
     earliest copy stays where it is. Lines of fewer than ``min_words`` words
-    are left alone. A null text stays null and an empty one empty. Rows that
+    go only when they repeat one exactly, and lines without words stay, as they
+    part paragraphs. A null text stays null and an empty one empty. Rows that
     repeat both key and text are one document to this operator and come out
     alike. A ``removed_lines`` column of the input is replaced.
     """
     docs = docs.drop("removed_lines")
     place = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     lines = docs.select(place.alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("no", "line"))
-    seen = store(lines.select("doc", "no", F.xxhash64("line").alias("line"),
-                              _halves(F.col("line"), min_words).alias("halves")), "line-hashes").where(F.col("halves").isNotNull())
+    seen = store(lines.where(F.col("line").rlike(WORD)).select(
+        "doc", "no", F.xxhash64("line").alias("line"), _halves(F.col("line"), min_words).alias("halves")), "line-hashes")
     here = F.struct("doc", "no")
     distinct = store(seen.groupBy("line").agg(F.min(here).alias("place"), F.count(F.lit(1)).alias("n"),
                                               F.min("halves").alias("halves")), "distinct-lines")

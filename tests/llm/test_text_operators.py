@@ -49,7 +49,13 @@ def test_lines_go_when_an_earlier_one_differs_in_one_word_at_most(spark):
     texts = [line, *near, *far, "one two", f"{line}\nsomething else that is new", None, ""]
     got = {r["doc_id"]: r["text"] for r in dedup_lines(frame(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == [
-        line, "", "", "", far[0], far[1], "one two", "one two", "something else that is new", None, ""]
+        line, "", "", "", far[0], far[1], "one two", "", "something else that is new", None, ""]
+
+
+def test_short_lines_go_only_when_they_repeat_exactly(spark):
+    texts = ["Read more\n\n这是一个重复的段落。\n\nend", "Read this\n\n这是一个重复的段落。\n \nRead more\nend", "end"]
+    got = dedup_lines(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [(r["text"], r["removed_lines"]) for r in got] == [(texts[0], 0), ("Read this\n\n ", 3), ("", 1)]
 
 
 def test_near_lines_agree_with_comparing_all_pairs(spark):
