@@ -16,7 +16,7 @@ import re
 from dataclasses import dataclass, field
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
-from itertools import chain
+from itertools import chain, count
 from math import inf
 from operator import itemgetter
 from typing import Iterator, Sequence
@@ -24,6 +24,7 @@ from typing import Iterator, Sequence
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,9 @@ PLACEHOLDER = -1e8
 REMEMBERED = 400_000
 ROWS_AT_ONCE = 500
 MODEL_FILE = "piece_bpe_32k.model"
-ENCODED = "pieces array<int>, n_pieces int, scores array<double>, restored boolean"
+ENCODED = "pieces array<int>, n_pieces int, scores array<double>, other_pieces array<array<int>>, restored boolean"
+ARROW_TYPES = {"pieces": pa.list_(pa.int32()), "n_pieces": pa.int32(), "scores": pa.list_(pa.float64()),
+               "other_pieces": pa.list_(pa.list_(pa.int32())), "restored": pa.bool_()}
 
 Segmentation = tuple[float, tuple[int, ...]]
 
@@ -74,14 +77,16 @@ class PieceLattice:
         self._table = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                        else model.id_to_piece(i).replace(MARK, " ").encode() for i in range(model.vocab_size())]
 
-    def search(self, text: str, n: int, last_path: bool = True) -> list[Segmentation]:
+    def search(self, text: str, n: int) -> list[Segmentation]:
         """The ``n`` best segmentations of ``text``, best first; ties keep the order of the search.
 
-        The estimates are exact, so the score of the next segmentation is known
-        before its path is complete: without ``last_path`` the last one has no ids.
+        The estimates are exact, so the first path in the queue leads to the
+        next segmentation. The last one wanted needs no more searching: the
+        forward pass knows the best way from there to the start.
         """
         size = len(text)
         best, arcs = [0.0] + [-inf] * size, [[] for _ in range(size + 1)]
+        step: list = [None] * (size + 1)  # the last piece on the best way to each position
         pieces = list(self._pieces.iter(text))
         if not self._characters.issuperset(text):
             for at, letter in enumerate(text):
@@ -94,16 +99,17 @@ class PieceLattice:
             arcs[last].append(piece)
             score = best[last - piece[0]] + piece[1]
             if score > best[last]:
-                best[last] = score
+                best[last], step[last] = score, piece
         # Queue entries: minus the best total through here, a tie breaker, position, score behind it, pieces behind it.
         queue: list = [(-best[size], 0, size, 0.0, None)]
         found: list[Segmentation] = []
         pushed = 0
         while queue and len(found) < n:
-            if not last_path and found and len(found) == n - 1:
-                found.append((-queue[0][0], ()))
-                break
-            _, _, at, behind, path = heappop(queue)
+            total, _, at, behind, path = heappop(queue)
+            if found and len(found) == n - 1:
+                while at:
+                    length, _, piece = step[at]
+                    at, behind, path = at - length, -total, (piece, path)
             if at == 0:
                 ids = []
                 while path:
@@ -117,20 +123,29 @@ class PieceLattice:
                 heappush(queue, (-(best[start] + score), pushed, start, score, (piece, path)))
         return found
 
-    def encode(self, text: str) -> tuple[list[int], list[float]]:
-        """The ids of the best segmentation and the scores of the ``n_best`` best."""
+    def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
+        """Score and ids of the ``n_best`` best segmentations, best first."""
         parts, known = self._parts.findall(MARK + text.replace(" ", MARK)) if text else [], self._known
         if len(known) >= REMEMBERED:
             known.clear()
         for part in set(parts).difference(known):
-            (score, pieces), *rest = self.search(part, self.n_best, last_path=self.n_best == 1)
-            known[part] = (pieces, score, tuple([score - other for other, _ in rest]))
+            (score, pieces), *rest = self.search(part, self.n_best)
+            # A part with one segmentation only never takes part in another one of the text.
+            known[part] = (pieces, score, tuple([score - other for other, _ in rest]) or (inf,), [ids for _, ids in rest])
         found = [known[part] for part in parts]
         total = sum(map(itemgetter(1), found))
         # Only the parts with the smallest losses can take part in the next best segmentations.
-        near = nsmallest(self.n_best - 1, filter(None, map(itemgetter(2), found)))
-        return (list(chain.from_iterable(map(itemgetter(0), found))),
-                [total - loss for loss in smallest_sums(near, self.n_best)])
+        near = nsmallest(self.n_best - 1, zip(map(itemgetter(2), found), count()))
+        pieces = list(map(itemgetter(0), found))
+        best = np.array(list(chain.from_iterable(pieces)), np.int32)
+        segmentations = []
+        for loss, changes in smallest_sums([(at, losses) for losses, at in near if losses[0] < inf], self.n_best):
+            ids = best
+            for at, choice in sorted(changes, reverse=True):  # from the end, so that earlier places stay right
+                start = sum(map(len, pieces[:at]))
+                ids = np.concatenate([ids[:start], np.array(found[at][3][choice], np.int32), ids[start + len(pieces[at]):]])
+            segmentations.append((total - loss, ids))
+        return segmentations
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that ``ids`` stand for, without the space that encoding puts in front."""
@@ -138,11 +153,14 @@ class PieceLattice:
         return b"".join([table[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
-def smallest_sums(choices: Sequence[Sequence[float]], n: int) -> list[float]:
-    """The ``n`` smallest sums of at most one number from each of the lists; the empty sum is the first."""
-    sums = [0.0]
-    for losses in choices:
-        sums = nsmallest(n, [s + x for s in sums for x in (0.0, *losses)])
+def smallest_sums(choices: Sequence[tuple[int, Sequence[float]]], n: int) -> list[tuple[float, tuple]]:
+    """The ``n`` smallest sums of at most one number from each of the named lists; the empty sum is the first.
+
+    Each comes with what it adds up: names of lists and places in them.
+    """
+    sums: list[tuple[float, tuple]] = [(0.0, ())]
+    for name, losses in choices:
+        sums = nsmallest(n, sums + [(s + x, (*taken, (name, i))) for s, taken in sums for i, x in enumerate(losses)])
     return sums
 
 
@@ -159,32 +177,34 @@ def ship_model(spark: SparkSession, folder: str | None = None, name: str = MODEL
 
 
 def encode_texts(docs: DataFrame, model: str, text: str = "text", *, n_best: int = 2) -> DataFrame:
-    """Add ``pieces``, ``n_pieces``, ``scores`` and ``restored`` to every document.
+    """Add ``pieces``, ``n_pieces``, ``scores``, ``other_pieces`` and ``restored`` to every document.
 
     ``pieces`` are the ids of the best segmentation of the whole text, and
-    ``scores`` the scores of its ``n_best`` best, best first; ``restored`` tells
-    whether decoding gives back the very text. ``model`` is a name from :func:`ship_model`. A null text has null pieces, an empty one
+    ``scores`` the scores of its ``n_best`` best, best first. ``other_pieces``
+    holds the ids of those after the best, in the order of their scores;
+    ``restored`` tells whether decoding gives back the very text. ``model`` is a name from :func:`ship_model`. A null text has null pieces, an empty one
     none. Repeated rows are encoded alike; columns that already bear the new
     names are replaced.
     """
-    @F.pandas_udf(ENCODED)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    # Arrow arrays, because pandas columns would take every list of ids apart again.
+    @F.arrow_udf(ENCODED)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattice = load_lattice(SparkFiles.get(model), n_best)
 
         def row(value: str | None) -> tuple:
             if value is None:
-                return None, None, None, None
-            ids, scores = lattice.encode(value)
-            return np.array(ids, np.int32), len(ids), scores, lattice.decode(ids) == value
+                return (None,) * len(ARROW_TYPES)
+            scores, (ids, *others) = zip(*lattice.encode(value), strict=True)
+            return ids, len(ids), scores, others, lattice.decode(ids.tolist()) == value
 
         for texts in batches:
             # Small parts, so that a batch of long texts does not hold all its pieces at once.
             for start in range(0, len(texts), ROWS_AT_ONCE):
-                found = pd.DataFrame([row(t) for t in texts[start:start + ROWS_AT_ONCE]],
-                                     columns=["pieces", "n_pieces", "scores", "restored"])
-                yield found.astype({"n_pieces": "Int32", "restored": "boolean"})
+                columns = zip(*[row(t) for t in texts[start:start + ROWS_AT_ONCE].to_pylist()], strict=True)
+                yield pa.StructArray.from_arrays(
+                    [pa.array(c, kind) for c, kind in zip(columns, ARROW_TYPES.values(), strict=True)], list(ARROW_TYPES))
 
-    encoded = docs.drop("pieces", "n_pieces", "scores", "restored").withColumn("__e", encode(F.col(text)))
+    encoded = docs.drop("pieces", "n_pieces", "scores", "other_pieces", "restored").withColumn("__e", encode(F.col(text)))
     return encoded.select("*", "__e.*").drop("__e")
 
 
@@ -200,7 +220,7 @@ def decode_pieces(encoded: DataFrame, model: str, pieces: str = "pieces") -> Dat
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document, the scores of its best segmentations, and whether decoding gives the text back."""
+    """Piece ids and scores of the best segmentations of every document, and whether decoding gives the text back."""
     model = ship_model(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode_texts(docs, model).select("doc_id", "n_pieces", "scores", "pieces", "restored")
+    return encode_texts(docs, model).select("doc_id", "n_pieces", "scores", "pieces", "other_pieces", "restored")

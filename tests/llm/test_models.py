@@ -104,6 +104,25 @@ def test_search_agrees_with_all_segmentations(lattice, word):
     assert model.vocab_size() and [s for s, _ in lattice.search(word, 3)] == pytest.approx(sorted(every, reverse=True)[:3])
 
 
+@pytest.mark.parametrize("text", ["the cat, there", "a b", "é1 ab", "x"])
+def test_every_segmentation_has_its_pieces(lattice, text):
+    whole = lattice.search(MARK + text.replace(" ", MARK), 3)
+    got = lattice.encode(text)
+    assert [s for s, _ in got] == pytest.approx([s for s, _ in whole])
+    assert len({tuple(ids) for _, ids in got}) == len(got) > 1
+    for score, ids in got:
+        assert lattice.decode(ids) == text
+        assert score == pytest.approx(sum(
+            lattice._byte_score if lattice.processor.is_byte(i) else lattice._pieces.get(lattice.processor.id_to_piece(i))[1]
+            for i in ids.tolist()))
+
+
+def test_documents_get_the_pieces_of_their_second_best_segmentation(spark, lattice):
+    row = encode_texts(spark.createDataFrame([("over there",)], "text string"), ship_model(spark)).first()
+    assert len(row["scores"]) == 2 and len(row["other_pieces"]) == 1 and row["other_pieces"][0] != row["pieces"]
+    assert lattice.decode(row["other_pieces"][0]) == "over there"
+
+
 def test_pieces_give_back_any_text(spark):
     texts = ["Plain words.", " two  spaces ", "tabs\tand\r\nlines\x00", "中文 ñandú 🦊", "", None, "▁mark", "x" * 5000]
     got = encode_texts(spark.createDataFrame(list(enumerate(texts)), "i long, text string"), ship_model(spark))
