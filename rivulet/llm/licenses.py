@@ -3,9 +3,10 @@
 Notices and phrases are templates of words. Every neighbouring word pair of a
 text votes, through a join with the templates' pairs, for the diagonal (text
 position minus template position) on which a copy of the template would lie. A
-full diagonal is an exact copy. Neighbouring diagonals of one copy, as left by
-added or missing words, are merged, and a merged span is accepted when the
-words it confirms, less its shifts, cover enough of the template.
+full diagonal is an exact copy, whatever lies beside it. The other diagonals of
+one copy, as left by added or missing words, are merged, and a merged span is
+verified: the word pairs that it has in the template's order must cover enough
+of the template.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.words import bind
@@ -61,8 +62,8 @@ def find_templates(docs: DataFrame, templates: Sequence[Template], identity: Seq
     ``template`` is the template's number, ``start`` the word at which the copy
     starts (from 0) and ``cover`` the confirmed share of the template's word
     pairs. ASCII capitals count as small letters. An exact template needs every
-    word; others a cover of ``min_cover`` over diagonals at most ``max_shift``
-    apart. Null and empty texts hold nothing; rows that agree in ``identity``
+    word; others a cover of ``min_cover``, in order, over diagonals at most
+    ``max_shift`` apart. Null and empty texts hold nothing; rows that agree in ``identity``
     must agree in text and give one set of places. Overlapping places all count.
     """
     spark = docs.sparkSession
@@ -79,22 +80,39 @@ def find_templates(docs: DataFrame, templates: Sequence[Template], identity: Seq
             # The templates are a fixed list, a few hundred pairs.
             .join(F.broadcast(votes), "gram"))
     copy = [*identity, "template", "label", "exact", "pairs"]
+    found = [*identity, "template", "label", "exact", "start", "cover"]
     diagonals = (cast.groupBy(*copy, (F.col("word") - F.col("at")).alias("diagonal"))
-                 .agg(F.count(F.lit(1)).alias("votes"), F.min("at").alias("low"), F.max("at").alias("high")))
-    exact = (diagonals.where(F.col("exact") & (F.col("votes") == F.col("pairs")))
-             .select(*identity, "template", "label", "exact", F.col("diagonal").alias("start"), F.lit(1.0).alias("cover")))
+                 .agg(F.collect_set("at").alias("places")))
+    is_full = F.size("places") == F.col("pairs")
+    full = diagonals.where(is_full).withColumns({"start": F.col("diagonal"), "cover": F.lit(1.0)}).select(*found)
     # A diagonal starts a new copy unless it lies close to the one before it.
     along = Window.partitionBy(*identity, "template").orderBy("diagonal")
-    merged = (diagonals.where(~F.col("exact"))
+    merged = (diagonals.where(~F.col("exact") & ~is_full)
               .withColumn("opens", F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > max_shift, F.lit(True)))
               .withColumn("copy", F.sum(F.col("opens").cast("int")).over(along))
               .groupBy(*copy, "copy")
-              .agg(F.sum("votes").alias("votes"), F.max("diagonal").alias("last"), F.min("diagonal").alias("first"),
-                   F.min(F.col("diagonal") + F.col("low")).alias("start")))
-    cover = F.least(F.lit(1.0), (F.col("votes") - (F.col("last") - F.col("first"))) / F.col("pairs"))
-    near = (merged.withColumn("cover", cover).where(F.col("cover") >= min_cover)
-            .select(*identity, "template", "label", "exact", "start", "cover"))
-    return exact.unionByName(near)
+              .agg(F.flatten(F.collect_list(F.transform("places", lambda at: F.struct(
+                  (F.col("diagonal") + at).alias("word"), (-at).alias("back"))))).alias("votes")))
+    enough = F.col("pairs") * min_cover
+    near = (merged.where(F.size("votes") >= enough).withColumn("run", _longest_run(F.col("votes")))
+            .withColumns({"start": F.col("run.start"), "cover": F.col("run.size") / F.col("pairs")})
+            .where(F.col("cover") >= min_cover).select(*found))
+    return full.unionByName(near)
+
+
+def _longest_run(votes: Column) -> Column:
+    """``size`` and ``start`` (its first word) of the longest run of votes that rises in the text and in the template.
+
+    Votes hold ``word`` and ``back``, minus the place in the template: those of
+    one word come with falling places, so that a run takes one of them at most.
+    """
+    def extend(runs: Column, vote: Column) -> Column:
+        before = F.array_max(F.filter(runs, lambda run: run["back"] > vote["back"]))
+        return F.concat(runs, F.array(F.struct(
+            (F.coalesce(before["size"], F.lit(0)) + 1).alias("size"),
+            F.coalesce(before["start"], vote["word"]).alias("start"), vote["back"].alias("back"))))
+    return F.array_max(F.aggregate(
+        F.sort_array(votes), F.array().cast("array<struct<size:int,start:int,back:int>>"), extend))
 
 
 def template_words(text: str):

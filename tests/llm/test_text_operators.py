@@ -98,6 +98,20 @@ def test_license_phrases_and_notices(spark):
         (2, 1, 4, "gpl,reserved", "gpl,reserved")]
 
 
+def test_notices_are_verified_on_their_words(spark):
+    notice = "This source code form is subject to the terms of the Mozilla Public License."
+    texts = ["Released under the MIT License (MIT License).", notice, notice.replace("subject", "now fully subject"),
+             "Mozilla Public License, to the terms of the subject, source code form is this", notice.replace("form is", "is")]
+    got = scan_licenses(frame(spark, texts + texts[:1])).orderBy("doc_id").collect()
+    assert [(r["labels"], r["score"]) for r in got] == [
+        ("mit", 1.0), ("mpl", 1.0), ("mpl", 12 / 13), ("", 0.0), ("mpl", 11 / 13), ("mit", 1.0)]
+
+
+def test_repeated_rows_keep_their_licenses(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.")] * 2, "doc_id long, text string")
+    assert [(r["n_base"], r["labels"]) for r in scan_licenses(docs).collect()] == [(1, "reserved")] * 2
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (1 + i % 7), s, None) for i, s in enumerate("a" * 600 + "b" * 300 + "c" * 20)]
     docs = spark.createDataFrame(rows, SCHEMA)
