@@ -122,19 +122,19 @@ def shared_lines(a: Sequence, b: Sequence) -> set[int]:
 def main_text(lines: Sequence[dict], hashes: Sequence[int], neighbours: Sequence[Sequence[int] | None]) -> str:
     """The article's lines; without an article, those that neither neighbour shares.
 
-    A neighbour that shares more than half of the page is a copy of it, not
-    another page of the same site, and deletes nothing.
+    A neighbour that leaves the page no line of its own is a copy of it, not
+    another page of the same site, and deletes nothing. One that shares more
+    than half of the text may be a changed copy or have the same long menus; of
+    its lines only those go that the neighbour on the other side has too.
     """
-    shared: set[int] = set()
-    for other in neighbours:
-        if other is not None:
-            common = shared_lines(hashes, other)
-            size = sum(len(lines[i]["line"]) for i in common)
-            if 2 * size <= sum(len(x["line"]) for x in lines):
-                shared |= common
-    has_article = any(x["main"] for x in lines)
-    return "\n\n".join(x["line"] for i, x in enumerate(lines)
-                       if (x["main"] if has_article else i not in shared))
+    if any(x["main"] for x in lines):
+        return "\n\n".join(x["line"] for x in lines if x["main"])
+    found = [shared_lines(hashes, other) for other in neighbours if other is not None]
+    others = [common for common in found if len(common) < len(lines)]
+    furniture = set.intersection(*others) if others else set()
+    half = sum(len(x["line"]) for x in lines) / 2
+    shared = furniture.union(*[common for common in others if sum(len(lines[i]["line"]) for i in common) <= half])
+    return "\n\n".join(x["line"] for i, x in enumerate(lines) if i not in shared)
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rivulet.llm.neighbours import nearest_neighbours
-from rivulet.llm.pages import extract_main_text, page_lines, shared_lines
+from rivulet.llm.pages import extract_main_text, main_text, page_lines, shared_lines
 from rivulet.llm.pieces import MARK, MODEL_FILE, PieceLattice, encode_texts, ship_model
 from rivulet.llm.toxicity import Automaton, score_toxicity, train_toxicity
 
@@ -37,6 +37,18 @@ def test_lines_shared_with_the_nearest_page_go(spark):
                    2: "Story newts is about newts and nothing but newts.", 9: "", 10: ""}
 
 
+def test_short_texts_lose_long_menus_and_copies_stay():
+    menu = ["Home, news, sport, weather, travel and everything else", "We keep small files on your device"]
+
+    def text(page, *neighbours):
+        return main_text([{"line": line, "main": False} for line in page], page, neighbours)
+    frogs, toads, newts = ([*menu, f"All {w}."] for w in ("frogs", "toads", "newts"))
+    assert text(toads, frogs, newts) == text(toads, None, newts) == text(toads, toads, newts) == "All toads."
+    assert text(toads, toads, None) == "\n\n".join(toads)
+    story = ["A long story about a toad that lived under a stone by the river", "It slept there all winter"]
+    assert text([menu[1], *story, "Monday"], [menu[1], *story, "Sunday"], frogs) == "\n\n".join([*story, "Monday"])
+
+
 def test_sentences_that_articles_share_stay(spark):
     page = "<div>Our site</div><article><p>All about {0}.</p><p>To be continued.</p></article>"
     rows = [(i, f"http://h.example/{i}", page.format(w)) for i, w in enumerate(["frogs", "toads"])]
