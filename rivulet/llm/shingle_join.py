@@ -6,7 +6,7 @@ two linked sets must agree on one block at least; the hashes of a set's blocks
 are its prefix. That makes prefixes selective without counting frequencies: a
 shared passage or a common phrase fills no block alone.
 
-1. Documents with the same size and prefix form one group.
+1. Documents with the same set of shingles form one group, so its members need no comparing.
 2. Groups that share a block are compared by size and by a parity sketch, whose
    distance never exceeds the number of shingles in which two sets differ.
 3. Pairs that pass are verified on the shingles themselves.
