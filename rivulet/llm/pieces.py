@@ -16,7 +16,7 @@ import re
 from dataclasses import dataclass, field
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
-from itertools import chain, count
+from itertools import count
 from math import inf
 from operator import itemgetter
 from typing import Iterator, Sequence
@@ -39,6 +39,7 @@ PLACEHOLDER = -1e8
 # Parts remembered by a task; the memory starts afresh when it is full.
 REMEMBERED = 400_000
 ROWS_AT_ONCE = 500
+NO_OTHER = (inf,)
 MODEL_FILE = "piece_bpe_32k.model"
 ENCODED = "pieces array<int>, n_pieces int, scores array<double>, other_pieces array<array<int>>, restored boolean"
 ARROW_TYPES = {"pieces": pa.list_(pa.int32()), "n_pieces": pa.int32(), "scores": pa.list_(pa.float64()),
@@ -130,21 +131,23 @@ class PieceLattice:
             known.clear()
         for part in set(parts).difference(known):
             (score, pieces), *rest = self.search(part, self.n_best)
+            # Ids are kept as bytes, which are small and quick to join.
             # A part with one segmentation only never takes part in another one of the text.
-            known[part] = (pieces, score, tuple([score - other for other, _ in rest]) or (inf,), [ids for _, ids in rest])
+            known[part] = (np.array(pieces, np.int32).tobytes(), score, tuple([score - other for other, _ in rest]) or NO_OTHER,
+                           *[np.array(ids, np.int32).tobytes() for _, ids in rest])
         found = [known[part] for part in parts]
         total = sum(map(itemgetter(1), found))
         # Only the parts with the smallest losses can take part in the next best segmentations.
         near = nsmallest(self.n_best - 1, zip(map(itemgetter(2), found), count()))
         pieces = list(map(itemgetter(0), found))
-        best = np.array(list(chain.from_iterable(pieces)), np.int32)
+        best = b"".join(pieces)
         segmentations = []
         for loss, changes in smallest_sums([(at, losses) for losses, at in near if losses[0] < inf], self.n_best):
             ids = best
             for at, choice in sorted(changes, reverse=True):  # from the end, so that earlier places stay right
                 start = sum(map(len, pieces[:at]))
-                ids = np.concatenate([ids[:start], np.array(found[at][3][choice], np.int32), ids[start + len(pieces[at]):]])
-            segmentations.append((total - loss, ids))
+                ids = b"".join((ids[:start], found[at][3 + choice], ids[start + len(pieces[at]):]))
+            segmentations.append((total - loss, np.frombuffer(ids, np.int32)))
         return segmentations
 
     def decode(self, ids: Sequence[int]) -> str:
