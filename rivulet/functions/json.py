@@ -37,7 +37,7 @@ class JsonShape:
         members = F.map_entries(F.from_json(value, "map<string,variant>", _STRICT))
         typed = F.forall(members, lambda m: self._fits(m["key"], m["value"]))
         ok = is_json_object(value) & parsed[_CORRUPT].isNull() & F.coalesce(typed, F.lit(True))
-        record = F.struct(*[parsed[n].alias(n) for n, _ in self.fields])
+        record = parsed.dropFields(_CORRUPT)
         return record, F.coalesce(ok, F.lit(False))
 
     def _fits(self, name: Column, member: Column) -> Column:

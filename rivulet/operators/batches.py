@@ -7,17 +7,19 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.sequence import ordered_scan
+from rivulet.operators.sequence import Running, ordered_scan
 
 
-def threshold_batches(df: DataFrame, order: Sequence[str | Column], size: int) -> DataFrame:
-    """Number records in ``order`` and cut them into batches of ``size``.
+def threshold_batches(df: DataFrame, order: Sequence[str | Column], size: int, items: str) -> DataFrame:
+    """Cut the elements of the arrays in ``items``, taken in ``order``, into batches of ``size``.
 
-    Adds ``batch_no`` (record position div ``size``) and ``released``: true for
-    batches holding ``size`` records; the last, shorter batch is pending.
+    Only the rows are brought into order, not their elements. Each element becomes a row with the other
+    columns, its place in the array (``pos``), the element (``item``), ``batch_no`` (its place among all
+    elements div ``size``) and ``released``: true for batches of ``size``; the last, shorter one is pending.
     """
-    positioned = ordered_scan(df, [], order, position="_pos")
-    full = df.count() // size * size   # records in full batches
-    return (positioned.withColumn("batch_no", F.floor(F.col("_pos") / size).cast("bigint"))
-            .withColumn("released", F.col("_pos") < F.lit(full))
-            .drop("_pos"))
+    placed = ordered_scan(df, [], order, running=[Running("_end", "sum", F.size(items))])
+    total = df.agg(F.sum(F.size(items))).first()[0] or 0
+    place = F.col("_end") - F.size(items) + F.col("pos")
+    return (placed.select("*", F.posexplode(items).alias("pos", "item"))
+            .withColumns({"batch_no": F.floor(place / size).cast("bigint"), "released": place < total // size * size})
+            .drop("_end", items))

@@ -9,6 +9,40 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.sequence import Running, ordered_scan
 
+
+def merge_sides(left: DataFrame, right: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Both inputs in one form: ``_key``, the ``order`` columns, the side (0 or 1), and the record as ``_l`` or ``_r``."""
+    records = [side.select(F.struct(*side.columns)).schema[0].dataType for side in (left, right)]
+
+    def tagged(side: DataFrame, number: int) -> DataFrame:
+        record = F.struct(*side.columns)
+        return side.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_ord_{c}") for c in order], F.lit(number).alias("_side"),
+                           *[(record if i == number else F.lit(None).cast(kind)).alias(name)
+                             for i, (name, kind) in enumerate(zip(("_l", "_r"), records))])
+
+    return tagged(left, 0).unionByName(tagged(right, 1))
+
+
+def pair_sides(merged: DataFrame, order: Sequence[str], ahead: Sequence[str] = ()) -> DataFrame:
+    """Records of :func:`merge_sides` with what they meet: ``l`` and ``r`` (one of them null without a pair).
+
+    ``ahead`` names columns that come before ``order``. Adds ``paired``, true for the later record of a pair, and
+    ``newest``, true for the key's last record, which waits if it is not paired.
+
+    Cut each key's sequence into maximal runs of alternating sides: every
+    second row of a run pairs with the row before it.
+    """
+    seq = [*ahead, f"_ord_{order[0]}", "_side", *[f"_ord_{c}" for c in order[1:]]]
+    turn = F.col("_prev_side").isNull() | (F.col("_prev_side") == F.col("_side"))
+    scanned = ordered_scan(merged, ["_key"], seq, position="_pos",
+                           lags={"_prev_side": "_side", "_prev_l": "_l", "_prev_r": "_r"}, leads={"_next_side": "_side"},
+                           running=[Running("_start", "max", F.when(turn, F.col("_pos")))])
+    paired = ((F.col("_pos") - F.col("_start")) % 2) == 1
+    return scanned.select(
+        *merged.columns, paired.alias("paired"), F.col("_next_side").isNull().alias("newest"),
+        F.coalesce("_l", F.when(paired, F.col("_prev_l"))).alias("l"), F.coalesce("_r", F.when(paired, F.col("_prev_r"))).alias("r"))
+
+
 def pair_once(left: DataFrame, right: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Pair left and right records per key as a two-input stream would.
 
@@ -18,29 +52,9 @@ def pair_once(left: DataFrame, right: DataFrame, key: str, order: Sequence[str])
     waiting record of the other side, consuming it; otherwise it waits,
     replacing any waiting record of its own side.
 
-    Cut each key's sequence into maximal runs of alternating sides: every
-    second row of a run pairs with the row before it. Returns ``key``, ``l``
-    and ``r`` (structs of the two records).
+    Returns ``key``, ``l`` and ``r`` (structs of the two records).
     """
-    lcols, rcols = left.columns, right.columns
-    tagged = (left.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_ord_{c}") for c in order],
-                          F.lit(0).alias("_side"), F.struct(*lcols).alias("_l"),
-                          F.lit(None).cast(right.select(F.struct(*rcols)).schema[0].dataType).alias("_r"))
-              .unionByName(
-                  right.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_ord_{c}") for c in order],
-                               F.lit(1).alias("_side"),
-                               F.lit(None).cast(left.select(F.struct(*lcols)).schema[0].dataType).alias("_l"),
-                               F.struct(*rcols).alias("_r"))))
-    seq = [f"_ord_{order[0]}", "_side", *[f"_ord_{c}" for c in order[1:]]]
-    turn = F.col("_prev_side").isNull() | (F.col("_prev_side") == F.col("_side"))
-    scanned = ordered_scan(tagged, ["_key"], seq, position="_pos",
-                           lags={"_prev_side": "_side", "_prev_l": "_l", "_prev_r": "_r"},
-                           running=[Running("_start", "max", F.when(turn, F.col("_pos")))])
-    paired = scanned.where(((F.col("_pos") - F.col("_start")) % 2) == 1)
-    return paired.select(
-        F.col("_key").alias(key),
-        F.when(F.col("_side") == 0, F.col("_l")).otherwise(F.col("_prev_l")).alias("l"),
-        F.when(F.col("_side") == 1, F.col("_r")).otherwise(F.col("_prev_r")).alias("r"))
+    return pair_sides(merge_sides(left, right, key, order), order).where("paired").select(F.col("_key").alias(key), "l", "r")
 
 
 def latest_version_before(events: DataFrame, versions: DataFrame, event_key: Column,

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.parse import delimited_fields, strict_int
 from rivulet.operators.patterns import next_match
-from rivulet.operators.sequence import ordered_scan
-from rivulet.session import read_table
+from rivulet.operators.sift import Sifted, sift
+from rivulet.session import new_output_dir, read_table
 from rivulet.sources.cells import scan_prefix
+from rivulet.streaming.ingest import ingest_table
 
 PATTERN_FIRST_ID = 42
 PATTERN_NEXT_MIN_ID = 10
@@ -28,23 +29,21 @@ SELECT row_key, cell_value AS value FROM (
 """
 
 
-def parse_pattern_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift_pattern_lines(lines: DataFrame) -> Sifted:
     """``id,name`` lines as events ``seq, id, name``, and the quarantined lines.
 
     Empty lines and lines without exactly two fields are skipped; two-field
     lines whose id is not a 32-bit integer are quarantined.
     """
-    fields = delimited_fields(F.col("line"))
-    two = lines.withColumn("_f", fields).where((F.col("line") != "") & (F.size("_f") == 2))
+    two = lines.withColumn("_f", delimited_fields(F.col("line"))).where((F.col("line") != "") & (F.size("_f") == 2))
     parsed = two.withColumn("id", strict_int(F.try_element_at(F.col("_f"), F.lit(1))))
-    events = parsed.where(F.col("id").isNotNull()).select("seq", "id", F.try_element_at(F.col("_f"), F.lit(2)).alias("name"))
-    quarantine = parsed.where(F.col("id").isNull()).select("seq", "line")
-    return events, quarantine
+    return sift(parsed, F.col("id").isNotNull(), ["seq", "id", F.try_element_at(F.col("_f"), F.lit(2)).alias("name")],
+                ["seq", "line"])
 
 
-def pattern_next(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with id 42 immediately followed by an event with id >= 10."""
-    events, _ = parse_pattern_lines(read_table(spark, data_dir, "pattern_lines"))
+def pattern_next(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every event with id 42 immediately followed by an event with id >= 10; unreadable lines are quarantined."""
+    events = ingest_table(spark, data_dir, "pattern_lines", sift_pattern_lines, work_dir or new_output_dir(spark, "pattern")).rows
     matches = next_match(events, [], "seq", ["seq", "id", "name"],
                          lambda e: e["id"] == PATTERN_FIRST_ID, lambda e: e["id"] >= PATTERN_NEXT_MIN_ID)
     label = F.concat(F.col("first_id").cast("string"), F.lit(","), F.col("first_name"), F.lit(" && "),
@@ -55,12 +54,10 @@ def pattern_next(spark: SparkSession, data_dir: str) -> DataFrame:
 def broadcast_element_prefix(spark: SparkSession, data_dir: str, position: int = 1) -> DataFrame:
     """Every pattern line prefixed with element ``position`` of the sorted rule ids.
 
-    The side list is ranked with a distributed scan; the one chosen element is
-    read as a value and shipped to the tasks inside the plan.
+    The few smallest ids are found by a distributed top-k; the chosen one is shipped to the tasks inside the plan.
     """
-    rules = read_table(spark, data_dir, "alert_rules").select("rule_id")
-    ranked = ordered_scan(rules, [], ["rule_id"], position="_pos")
-    chosen = ranked.where(F.col("_pos") == position).select("rule_id").first()
+    smallest = read_table(spark, data_dir, "alert_rules").select("rule_id").orderBy("rule_id").limit(position + 1)
+    chosen = smallest.orderBy(F.desc("rule_id")).first() if smallest.count() > position else None
     element = F.lit(None if chosen is None else str(chosen["rule_id"])).cast("string")
     lines = read_table(spark, data_dir, "pattern_lines")
     return lines.select("seq", F.concat(element, F.col("line")).alias("value"))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.latest import latest_per_key
 from rivulet.operators.sequence import ordered_scan
+from rivulet.operators.sift import Sifted, sift
 from rivulet.operators.windows import count_windows
-from rivulet.session import read_table
+from rivulet.session import new_output_dir, read_table
+from rivulet.streaming.ingest import ingest_table
 
 PRODUCT_COLUMNS = ["id", "category_id", "code", "shop_id", "shop_name", "brand_id", "brand_name",
                    "name", "image_url", "status", "type", "tags", "price", "update_ms"]
@@ -89,21 +91,20 @@ def students(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "students")
 
 
-def student_copy(source: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows to insert into the target student table, and the rejected rows.
+def sift_students(source: DataFrame) -> Sifted:
+    """Rows to insert into the target student table, and those that do not fit it.
 
     A null age reads as 0; rows whose name or password exceed the target's
     text width are rejected.
     """
     shaped = source.select("id", "name", "password", F.coalesce(F.col("age"), F.lit(0)).alias("age"))
-    fits = (F.coalesce(F.length("name") <= STUDENT_TEXT_WIDTH, F.lit(True))
-            & F.coalesce(F.length("password") <= STUDENT_TEXT_WIDTH, F.lit(True)))
-    return shaped.where(fits), shaped.where(~fits)
+    fits = F.greatest(F.lit(0), F.length("name"), F.length("password")) <= STUDENT_TEXT_WIDTH
+    return sift(shaped, fits, shaped.columns, shaped.columns)
 
 
-def student_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The student rows inserted into the target table."""
-    return student_copy(students(spark, data_dir))[0]
+def student_table_copy(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The student rows inserted into the target table; those that do not fit are stored as rejects in the same pass."""
+    return ingest_table(spark, data_dir, "students", sift_students, work_dir or new_output_dir(spark, "students")).rows
 
 
 STUDENT_TABLE_COPY_SQL = """

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import MODES, raw_parts, tokens_from_parts
+from rivulet.functions.text import MODES, raw_parts, tokens, tokens_from_parts
 from rivulet.functions.time import utc_day
 from rivulet.operators.aggregates import heavy_hitters, top_k_per_group
-from rivulet.operators.batches import threshold_batches as cut_batches
 from rivulet.operators.sequence import ordered_scan
 from rivulet.session import new_output_dir, read_table
+from rivulet.streaming.batches import run_threshold_batches
+from rivulet.streaming.ingest import stream_table
 
 # Heavy hitters: every word with at least this share of all tokens ...
 HEAVY_HITTER_SUPPORT = 0.001
@@ -130,9 +131,13 @@ def cell_append(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.lit("val").alias("qualifier"), F.col("line").alias("value"))
 
 
-def threshold_batches(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
-    """Case-keeping word records cut into released batches of ``size``."""
-    toks = line_tokens(text_lines(spark, data_dir), "keep_case")
-    batched = cut_batches(toks, ["ts_ms", "line_id", "pos"], size)
-    return batched.select("line_id", F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"),
-                          "batch_no", "released")
+def threshold_batches(spark: SparkSession, data_dir: str, size: int = 1000, work_dir: str | None = None) -> DataFrame:
+    """Case-keeping word records released in batches of ``size``.
+
+    Released batches and the records left over are kept in ``work_dir``; a later call with the same folder
+    takes the lines of new files only and fills up the batch that was left.
+    """
+    lines = stream_table(spark, data_dir, "text_lines").select(
+        "line_id", "ts_ms", tokens(F.col("line"), "keep_case").alias("words"))
+    batched = run_threshold_batches(lines, ["ts_ms", "line_id"], size, "words", work_dir or new_output_dir(spark, "batches"))
+    return batched.select("line_id", "pos", F.col("item").alias("word"), "batch_no", "released")

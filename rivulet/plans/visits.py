@@ -19,12 +19,11 @@ from rivulet.operators.sequence import Running, ordered_scan
 from rivulet.operators.sessions import assign_sessions
 from rivulet.operators.windows import flag_late, window_start
 from rivulet.session import new_output_dir, read_table
-from rivulet.streaming.jobs import run_user_groups
+from rivulet.streaming.ingest import table_source
+from rivulet.streaming.jobs import run_user_groups, run_visit_history
 
 VISIT_COLUMNS = ["visit_id", "visit_date", "page_id", "user_id", "url", "app_id",
                  "event_ms", "arrival_ms", "dwell_ms"]
-# Tasks that share the writing of one day of the visit history.
-FILES_PER_DAY = 8
 # Order that breaks ties between rows of one visit id arriving together.
 VISIT_TIE_ORDER = ["event_ms", "visit_date", "page_id", "user_id", "url", "app_id", "dwell_ms"]
 DEDUP_TTL_MS = 36 * MS_PER_HOUR
@@ -105,8 +104,10 @@ def late_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_visit_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late visits per app and UTC arrival day, with the largest delay."""
-    late = late_visits(spark, data_dir)
+    """Late visits per app and UTC arrival day, with the largest delay, from the side table that keeps them."""
+    kept = new_output_dir(spark, "late_visits")
+    late_visits(spark, data_dir).write.parquet(kept)
+    late = spark.read.parquet(kept)
     return (late.groupBy("app_id", utc_day(F.col("arrival_ms")).alias("arrival_day"))
             .agg(F.count(F.lit(1)).alias("late_rows"),
                  F.max(F.col("arrival_ms") - F.col("event_ms")).alias("max_delay_ms")))
@@ -132,19 +133,14 @@ FROM flagged WHERE late GROUP BY app_id, arrival_ms // 86400000
 """
 
 
-def visit_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every visit to a table partitioned by visit date and return its rows.
+def visit_history_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append every visit to a table in folders by visit date, each once, and return the table's rows.
 
-    The batch form writes once; :func:`rivulet.streaming.jobs.run_visit_history`
-    is the checkpointed stream that writes each row exactly once across restarts.
+    A later call with the same ``work_dir`` adds the visits of new files.
     """
-    out = new_output_dir(spark, "visit_history")
-    source = visits(spark, data_dir)
-    # Folders go by a copy of the date, since an empty date would read back as null; a few tasks write each folder.
-    (source.withColumn("visit_day", F.col("visit_date"))
-     .repartition("visit_day", F.pmod(F.xxhash64("visit_id"), F.lit(FILES_PER_DAY)))
-     .write.partitionBy("visit_day").parquet(out))
-    return read_history(spark, out, source.schema)
+    work_dir = work_dir or new_output_dir(spark, "visit_history")
+    run_visit_history(spark, table_source(data_dir, "page_visits"), f"{work_dir}/table", f"{work_dir}/checkpoint")
+    return read_history(spark, f"{work_dir}/table", visits(spark, data_dir).schema)
 
 
 def read_history(spark: SparkSession, path: str, schema) -> DataFrame:

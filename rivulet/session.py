@@ -82,6 +82,13 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Full names of the files and folders that match ``pattern``, in any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(status.getPath()) for status in found or []]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))

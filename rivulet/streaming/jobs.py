@@ -3,15 +3,14 @@
 Each ``run_*`` function starts a checkpointed query over a folder of Parquet
 files (new files are new input) and, by default, processes what is available
 and stops, so it can be scheduled; restarting with the same checkpoint resumes
-where the last committed micro-batch ended. Key-value outputs are written per
-micro-batch under ``batch_id=<n>``: a replayed batch overwrites its own folder,
-so replays are harmless, and :func:`store_state` reads the current value per
-key (the last batch that set it wins).
+where the last committed micro-batch ended. Key-value outputs are merged into a
+stored table with one version per micro-batch, so replays are harmless and
+reading the current values (:func:`store_state`) takes no longer after many batches.
 """
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+from typing import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.keys import parity_label, visit_key
 from rivulet.functions.text import tokens
-from rivulet.operators.latest import latest_per_key
+from rivulet.streaming.tables import KeyedTable
+
+# Tasks that share the writing of one day of the visit history.
+FILES_PER_DAY = 8
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
@@ -31,20 +33,29 @@ def stream_folder(spark: SparkSession, folder: str, schema, max_files: int | Non
     return reader.parquet(folder)
 
 
-def _upsert_batches(store_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
-    return write
+def each_batch(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write`` for ``foreachBatch``, with the batch computed once however often it is used."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
+def _upsert_batches(spark: SparkSession, store_dir: str, keys: Sequence[str]):
+    table = KeyedTable(spark, store_dir, keys)
+    return each_batch(lambda batch, batch_id: table.merge(batch_id, batch))
 
 
 def store_state(spark: SparkSession, store_dir: str, keys: Sequence[str]) -> DataFrame:
     """Current content of a key-value store written by the ``run_*`` jobs."""
-    df = spark.read.parquet(store_dir)
-    columns = [c for c in df.columns if c != "batch_id"]
-    return latest_per_key(df, keys, ["batch_id"], columns)
+    return KeyedTable(spark, store_dir, keys).read()
 
 
-def _run(query_builder, checkpoint: str, available_now: bool, processing_time: str | None):
+def run_query(query_builder, checkpoint: str, available_now: bool, processing_time: str | None):
+    """Start a query that resumes from ``checkpoint``; wait for it if it only takes what is available now."""
     writer = query_builder.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -69,8 +80,9 @@ def run_unique_visitors(spark: SparkSession, source: str, store_dir: str, checkp
               .groupBy("visit_date", "page_id").agg(F.count("user_id").alias("uv"))
               .select(visit_key(F.col("visit_date"), F.col("page_id")).alias("visit_key"),
                       "visit_date", "page_id", "uv"))
-    return _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store_dir)),
-                checkpoint, available_now, "10 seconds")
+    return run_query(counts.writeStream.outputMode("update")
+                     .foreachBatch(_upsert_batches(spark, store_dir, ["visit_key"])),
+                     checkpoint, available_now, "10 seconds")
 
 
 def run_page_views(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
@@ -84,21 +96,24 @@ def run_page_views(spark: SparkSession, source: str, store_dir: str, checkpoint:
     schema = spark.read.parquet(source).schema
     hits = stream_folder(spark, source, schema).where((F.col("topic") == "app-hits") & F.col("value").isNotNull())
     counts = hits.groupBy(F.col("value").alias("app_id")).agg(F.count(F.lit(1)).alias("views"))
-    return _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store_dir)),
-                checkpoint, available_now, "1 minute")
+    return run_query(counts.writeStream.outputMode("update")
+                     .foreachBatch(_upsert_batches(spark, store_dir, ["app_id"])),
+                     checkpoint, available_now, "1 minute")
 
 
 def run_visit_history(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                       available_now: bool = True):
-    """Append every visit to a Parquet table partitioned by visit date.
+    """Append every visit to a Parquet table in folders by visit date.
 
     The file sink records committed files in its own log, so across stops and
     restarts every input row is in the table exactly once.
     """
     schema = spark.read.parquet(source).schema
-    visits = stream_folder(spark, source, schema)
-    return _run(visits.writeStream.format("parquet").partitionBy("visit_date").option("path", table_dir),
-                checkpoint, available_now, "1 minute")
+    # Folders go by a copy of the date, since an empty date would read back as null; a few tasks write each folder.
+    visits = (stream_folder(spark, source, schema).withColumn("visit_day", F.col("visit_date"))
+              .repartition("visit_day", F.pmod(F.xxhash64("visit_id"), F.lit(FILES_PER_DAY))))
+    return run_query(visits.writeStream.format("parquet").partitionBy("visit_day").option("path", table_dir),
+                     checkpoint, available_now, "1 minute")
 
 
 def run_user_groups(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
@@ -109,7 +124,7 @@ def run_user_groups(spark: SparkSession, source: str, schema, out_dir: str, chec
     one pass; the file sink's log keeps every row there once across restarts.
     """
     visits = stream_folder(spark, source, schema).withColumn("label", parity_label(F.col("user_id")))
-    return _run(visits.where(F.col("label").isin(*labels)).writeStream.format("parquet")
+    return run_query(visits.where(F.col("label").isin(*labels)).writeStream.format("parquet")
                 .partitionBy("label").option("path", out_dir), checkpoint, available_now, "1 minute")
 
 
@@ -120,8 +135,9 @@ def run_word_counts(spark: SparkSession, source: str, store_dir: str, checkpoint
     lines = stream_folder(spark, source, schema)
     counts = (lines.select(F.explode(tokens(F.col("line"), mode)).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    return _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store_dir)),
-                checkpoint, available_now, "10 seconds")
+    return run_query(counts.writeStream.outputMode("update")
+                     .foreachBatch(_upsert_batches(spark, store_dir, ["word"])),
+                     checkpoint, available_now, "10 seconds")
 
 
 def _ttl_filter(ttl_ms: int, time: str, tie_order: Sequence[str]):
@@ -152,8 +168,8 @@ def run_dedup_ttl(spark: SparkSession, source: str, out_dir: str, checkpoint: st
     kept = rows.groupBy(key).applyInPandasWithState(
         _ttl_filter(ttl_ms, time, tie_order), schema, "last_kept long", "append",
         GroupStateTimeout.NoTimeout)
-    return _run(kept.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
-                checkpoint, available_now, "1 minute")
+    return run_query(kept.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+                     checkpoint, available_now, "1 minute")
 
 
 def run_hourly_page_views(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
@@ -171,8 +187,9 @@ def run_hourly_page_views(spark: SparkSession, source: str, store_dir: str, chec
               .groupBy("_start", "page_id").agg(F.count(F.lit(1)).alias("views"))
               .select(F.timestamp_millis("_start").alias("window_start"),
                       F.timestamp_millis(F.col("_start") + 3_600_000).alias("window_end"), "page_id", "views"))
-    return _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store_dir)),
-                checkpoint, available_now, "1 minute")
+    return run_query(counts.writeStream.outputMode("update")
+                     .foreachBatch(_upsert_batches(spark, store_dir, ["window_start", "page_id"])),
+                     checkpoint, available_now, "1 minute")
 
 
 def run_event_time_windows(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -190,8 +207,8 @@ def run_event_time_windows(spark: SparkSession, source: str, out_dir: str, check
               .agg(F.count(F.lit(1)).alias("views"))
               .select("app_id", F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "views"))
-    return _run(counts.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
-                checkpoint, available_now, "1 minute")
+    return run_query(counts.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+                     checkpoint, available_now, "1 minute")
 
 
 def run_sliding_word_count(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
@@ -204,8 +221,9 @@ def run_sliding_word_count(spark: SparkSession, source: str, store_dir: str, che
               .groupBy(F.window("ts", "2 seconds", "1 second"), "word").agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "word", "count"))
-    return _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store_dir)),
-                checkpoint, available_now, "10 seconds")
+    return run_query(counts.writeStream.outputMode("update")
+                     .foreachBatch(_upsert_batches(spark, store_dir, ["window_start", "word"])),
+                     checkpoint, available_now, "10 seconds")
 
 
 def run_host_usage_per_minute(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
@@ -220,5 +238,6 @@ def run_host_usage_per_minute(spark: SparkSession, source: str, store_dir: str,
               .where(F.col("host_ip").isNotNull() & F.col("pct").isNotNull())
               .groupBy("host_ip", "window_start")
               .agg(F.count(F.lit(1)).alias("points"), F.avg("pct").alias("avg_pct"), F.max("pct").alias("max_pct")))
-    return _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store_dir)),
-                checkpoint, available_now, "1 minute")
+    return run_query(counts.writeStream.outputMode("update")
+                     .foreachBatch(_upsert_batches(spark, store_dir, ["host_ip", "window_start"])),
+                     checkpoint, available_now, "1 minute")

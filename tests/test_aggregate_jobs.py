@@ -202,9 +202,9 @@ def test_rule_enrichment(spark, data_root, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_index_documents(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    docs = topics.student_documents(spark, data_dir)
+    docs = topics.sift_student_documents(topics.stored_messages(spark, data_dir))
     rows = docs.rows.collect()
     assert len({r.doc_id for r in rows}) == len(rows)
     assert all(r.index_name == "student" for r in rows)
     total = _pdf(data_dir, "topic_messages").query("topic == 'students'").shape[0]
-    assert len(rows) + docs.quarantine.count() == total
+    assert len(rows) + docs.rejects.count() == total

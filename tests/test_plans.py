@@ -12,7 +12,7 @@ JOBS = [fn for module in (cells, metrics, orders, products, text, topics, visits
         if fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
         and not name.startswith("_") and fn.__name__ not in {
             "visits", "metric_points", "alert_rules", "products", "students", "text_lines", "app_hits",
-            "feeds", "decoded_visits", "decoded_students", "decoded_behaviour", "student_documents",
+            "feeds", "stored_feeds",
             "visits_with_lateness", "late_visits", "usage_points", "ordered_lines", "behaviour_messages",
             "metric_messages"}]
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
