@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.parse import delimited_fields, strict_int
-from rivulet.operators.patterns import next_match
 from rivulet.operators.sift import Sifted, sift
 from rivulet.session import new_output_dir, read_table
 from rivulet.sources.cells import scan_prefix
-from rivulet.streaming.ingest import ingest_table
+from rivulet.streaming.ingest import ingest_table, stream_accepted
+from rivulet.streaming.patterns import run_next_match
 
 PATTERN_FIRST_ID = 42
 PATTERN_NEXT_MIN_ID = 10
+# Lines that may arrive before an earlier one.
+PATTERN_DISORDER = 1000
 
 
 def cell_scan_prefix(spark: SparkSession, data_dir: str, family: str = "info", qualifier: str = "val",
@@ -42,10 +44,16 @@ def sift_pattern_lines(lines: DataFrame) -> Sifted:
 
 
 def pattern_next(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Every event with id 42 immediately followed by an event with id >= 10; unreadable lines are quarantined."""
-    events = ingest_table(spark, data_dir, "pattern_lines", sift_pattern_lines, work_dir or new_output_dir(spark, "pattern")).rows
-    matches = next_match(events, [], "seq", ["seq", "id", "name"],
-                         lambda e: e["id"] == PATTERN_FIRST_ID, lambda e: e["id"] >= PATTERN_NEXT_MIN_ID)
+    """Every event with id 42 immediately followed by an event with id >= 10; unreadable lines are quarantined.
+
+    Lines are read as a stream and may arrive somewhat out of order. A later call with the same ``work_dir``
+    takes new lines only and goes on from the last event.
+    """
+    work_dir = work_dir or new_output_dir(spark, "pattern")
+    stored = ingest_table(spark, data_dir, "pattern_lines", sift_pattern_lines, f"{work_dir}/lines")
+    matches = run_next_match(
+        stream_accepted(stored, f"{work_dir}/lines/rows"), "seq", ["seq", "id", "name"],
+        lambda e: e["id"] == PATTERN_FIRST_ID, lambda e: e["id"] >= PATTERN_NEXT_MIN_ID, PATTERN_DISORDER, work_dir)
     label = F.concat(F.col("first_id").cast("string"), F.lit(","), F.col("first_name"), F.lit(" && "),
                      F.col("next_id").cast("string"), F.lit(","), F.col("next_name"))
     return matches.select(F.col("first_seq"), F.col("next_seq"), label.alias("label"))

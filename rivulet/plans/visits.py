@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from rivulet.functions.keys import visit_key
 from rivulet.functions.time import MS_PER_HOUR, MS_PER_MINUTE, instant, utc8_day_key, utc8_wall_time, utc_day
 from rivulet.operators.aggregates import approx_distinct_count, distinct_count, top_k_per_group
-from rivulet.operators.dedup import first_per_key, keep_with_ttl
+from rivulet.operators.dedup import first_per_key
 from rivulet.operators.sequence import Running, ordered_scan
 from rivulet.operators.sessions import assign_sessions
 from rivulet.operators.windows import flag_late, window_start
 from rivulet.session import new_output_dir, read_table
-from rivulet.streaming.ingest import table_source
+from rivulet.streaming.dedup import run_dedup_ttl
+from rivulet.streaming.ingest import stream_table, table_source
 from rivulet.streaming.jobs import run_user_groups, run_visit_history
 
 VISIT_COLUMNS = ["visit_id", "visit_date", "page_id", "user_id", "url", "app_id",
@@ -149,10 +150,13 @@ def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*VISIT_COLUMNS)
 
 
-def visit_dedup_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First sighting of each visit id, forgotten 36 h after the last kept one."""
-    return keep_with_ttl(visits(spark, data_dir), "visit_id", "arrival_ms", DEDUP_TTL_MS,
-                         VISIT_TIE_ORDER)
+def visit_dedup_ttl(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """First sighting of each visit id, forgotten 36 h after the last kept one.
+
+    A later call with the same ``work_dir`` takes the visits of new files and remembers the ids of the last 36 h.
+    """
+    return run_dedup_ttl(stream_table(spark, data_dir, "page_visits").select(*VISIT_COLUMNS), "visit_id", "arrival_ms",
+                         DEDUP_TTL_MS, VISIT_TIE_ORDER, work_dir or new_output_dir(spark, "visit_dedup"))
 
 
 def visit_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:

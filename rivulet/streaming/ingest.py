@@ -47,3 +47,9 @@ def ingest_table(spark: SparkSession, data_dir: str, name: str, sift: Callable[[
                  work_dir: str) -> Sifted:
     """Sift table ``name`` into ``work_dir``; with the same folder, later calls take new files only."""
     return run_ingest(sift(stream_table(spark, data_dir, name)), f"{work_dir}/rows", f"{work_dir}/checkpoint")
+
+
+def stream_accepted(sifted: Sifted, out_dir: str) -> DataFrame:
+    """The accepted rows that :func:`run_ingest` stores, as a stream for a job that follows it."""
+    schema = sifted.frame.withColumn("outcome", F.lit("")).schema
+    return Sifted(sifted.frame.sparkSession.readStream.schema(schema).parquet(out_dir)).rows

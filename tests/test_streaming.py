@@ -90,19 +90,6 @@ def test_word_counts_do_not_depend_on_batching(spark, data_root, workdir):
     assert multiset(rows_of(got)) == multiset(rows_of(text.rolling_word_count(spark, data_dir)))
 
 
-def test_dedup_ttl_stream_matches_batch(spark, data_root, workdir):
-    data_dir = os.path.join(data_root, "odd")
-    staged = _stage(visits.visits(spark, data_dir), ["arrival_ms", "visit_id"], 2)
-    source, out, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
-    os.makedirs(source)
-    for upto in (1, 2):
-        _feed(spark, staged, source, upto)
-        jobs.run_dedup_ttl(spark, source, out, ckpt, "visit_id", "arrival_ms", visits.DEDUP_TTL_MS,
-                           visits.VISIT_TIE_ORDER)
-    got = spark.read.parquet(out).select(*visits.VISIT_COLUMNS)
-    assert multiset(rows_of(got)) == multiset(rows_of(visits.visit_dedup_ttl(spark, data_dir)))
-
-
 def test_windowed_streams_match_batch(spark, data_root, workdir):
     from rivulet.plans import metrics
 
