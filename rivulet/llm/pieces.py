@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from bisect import insort
 from dataclasses import dataclass, field
 from functools import lru_cache
-from heapq import heappop, heappush, nsmallest
+from heapq import nsmallest
 from itertools import count
-from math import inf
+from math import inf, log
 from operator import itemgetter
 from typing import Iterator, Sequence
 
@@ -36,6 +38,8 @@ MARK = "▁"
 WORDS = f"{MARK}+[^{MARK}]*|[^{MARK}]+"
 # Scores from here down say that a piece has none.
 PLACEHOLDER = -1e8
+# Added to a piece's rank before its probability is taken to be in inverse proportion.
+RANK_SHIFT = 10
 # Parts remembered by a task; the memory starts afresh when it is full.
 REMEMBERED = 400_000
 ROWS_AT_ONCE = 500
@@ -48,6 +52,18 @@ ARROW_TYPES = {"pieces": pa.list_(pa.int32()), "n_pieces": pa.int32(), "scores":
 Segmentation = tuple[float, tuple[int, ...]]
 
 
+def log_probabilities(scores: dict[int, float]) -> dict[int, float]:
+    """Scores that may be added up along a segmentation.
+
+    A unigram model has log-probabilities already. The scores of a model made of merges are whole numbers, the ranks
+    of its pieces, frequent ones first. Their probabilities follow from the rank by Zipf's law in Mandelbrot's form.
+    """
+    if any(score != int(score) for score in scores.values()):
+        return scores
+    total = log(sum(1 / (RANK_SHIFT - score) for score in scores.values()))
+    return {i: -log(RANK_SHIFT - score) - total for i, score in scores.items()}
+
+
 @dataclass
 class PieceLattice:
     """The vocabulary of a model, ready for searching. Characters outside it fall back to their bytes."""
@@ -61,11 +77,12 @@ class PieceLattice:
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         usual = [i for i in range(model.vocab_size())
                  if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+        chances = log_probabilities({i: model.get_score(i) for i in usual if model.get_score(i) > PLACEHOLDER})
         # Runs of spaces carry a placeholder score; they count as the rarest piece.
-        worst = min(model.get_score(i) for i in usual if model.get_score(i) > PLACEHOLDER)
+        worst = min(chances.values())
         for i in usual:
             piece = model.id_to_piece(i)
-            self._pieces.add_word(piece, (len(piece), max(model.get_score(i), worst), (i,)))
+            self._pieces.add_word(piece, (len(piece), chances.get(i, worst), (i,)))
             if len(piece) == 1:
                 self._characters.add(piece)
         self._pieces.make_automaton()
@@ -97,17 +114,20 @@ class PieceLattice:
             pieces.sort(key=lambda piece: piece[0])
         for last, piece in pieces:
             last += 1
+            length, gain, _ = piece
+            score = best[last - length] + gain
             arcs[last].append(piece)
-            score = best[last - piece[0]] + piece[1]
             if score > best[last]:
                 best[last], step[last] = score, piece
         # Queue entries: minus the best total through here, a tie breaker, position, score behind it, pieces behind it.
+        # Different entries lead to different paths, so no more of them are held than paths are wanted.
         queue: list = [(-best[size], 0, size, 0.0, None)]
         found: list[Segmentation] = []
         pushed = 0
         while queue and len(found) < n:
-            total, _, at, behind, path = heappop(queue)
-            if found and len(found) == n - 1:
+            total, _, at, behind, path = queue.pop(0)
+            wanted = n - len(found)
+            if found and wanted == 1:
                 while at:
                     length, _, piece = step[at]
                     at, behind, path = at - length, -total, (piece, path)
@@ -119,9 +139,14 @@ class PieceLattice:
                 found.append((behind, tuple(ids)))
                 continue
             for length, score, piece in arcs[at]:
-                pushed += 1
                 start, score = at - length, score + behind
-                heappush(queue, (-(best[start] + score), pushed, start, score, (piece, path)))
+                total = -(best[start] + score)
+                if len(queue) == wanted:
+                    if total >= queue[-1][0]:
+                        continue
+                    del queue[-1]
+                pushed += 1
+                insort(queue, (total, pushed, start, score, (piece, path)))
         return found
 
     def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
@@ -133,8 +158,8 @@ class PieceLattice:
             (score, pieces), *rest = self.search(part, self.n_best)
             # Ids are kept as bytes, which are small and quick to join.
             # A part with one segmentation only never takes part in another one of the text.
-            known[part] = (np.array(pieces, np.int32).tobytes(), score, tuple([score - other for other, _ in rest]) or NO_OTHER,
-                           *[np.array(ids, np.int32).tobytes() for _, ids in rest])
+            known[part] = (array("i", pieces).tobytes(), score, tuple([score - other for other, _ in rest]) or NO_OTHER,
+                           *[array("i", ids).tobytes() for _, ids in rest])
         found = [known[part] for part in parts]
         total = sum(map(itemgetter(1), found))
         # Only the parts with the smallest losses can take part in the next best segmentations.

@@ -1,5 +1,6 @@
 """Pages, toxicity, pieces and neighbours, on small inputs made up for the tests."""
 
+from collections import Counter
 import os
 from itertools import product
 
@@ -159,3 +160,12 @@ def test_neighbours_agree_with_brute_force_on_few_vectors(spark):
         mine = sorted((r["rank"], r["vec_id"]) for r in got if r["query_id"] == q)
         assert [v for _, v in mine] == expected
     assert len(got) == 150
+
+
+def test_most_pieces_are_those_of_the_tokenizer(lattice):
+    text = ("The international conference on water and energy will take place in the northern part of the country. "
+            "Many people have said that they would like to see more of these meetings, because good ideas need time. "
+            "Die Stadt hat im letzten Jahr mehrere neue Schulen gebaut. Le projet a commencé avec une petite équipe.")
+    own, given = lattice.encode(text)[0][1].tolist(), lattice.processor.encode(text)
+    assert lattice.encode("The international")[0][1].tolist() == lattice.processor.encode("The international")
+    assert sum((Counter(own) & Counter(given)).values()) >= 0.85 * max(len(own), len(given))
