@@ -10,11 +10,15 @@ from rivulet.functions.time import MS_PER_MINUTE, floor_ms, utc_day
 from rivulet.operators.joins import latest_version_before
 from rivulet.operators.latest import latest_per_key
 from rivulet.operators.windows import count_windows
-from rivulet.session import read_table
+from rivulet.session import new_output_dir, read_table
+from rivulet.streaming.ingest import stream_table
+from rivulet.streaming.rules import run_rule_updates, run_with_rules
 
 # Rank requirement for approximate percentiles: accuracy 1000 keeps the rank
 # error within n / 1000.
 PERCENTILE_ACCURACY = 1000
+# A rule update may arrive so much later than the first metrics that it concerns.
+RULE_DELAY_MS = MS_PER_MINUTE
 
 
 def metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +63,9 @@ def metric_rule_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
                          target_id.alias("target_id"))
 
 
-
-
-def _rules_in_effect(spark: SparkSession, data_dir: str, at: Column) -> DataFrame:
-    metrics = typed_metrics(metric_points(spark, data_dir))
-    joined = latest_version_before(metrics, alert_rules(spark, data_dir), _tag("type"), at,
+def with_rules_in_effect(metrics: DataFrame, rules: DataFrame, at: Column) -> DataFrame:
+    """Typed metrics with the version of their type's rule that was in effect ``at`` a time."""
+    joined = latest_version_before(typed_metrics(metrics), rules, _tag("type"), at,
                                    "rule_type", "updated_ms", ["rule_id"], ["rule_id", "target"])
     target_id = F.concat(text_or_null(F.col("_version.target")), text_or_null(_tag("type_id")))
     return joined.select("name", "ts_ms", _tag("host_ip").alias("host_ip"), _tag("type").alias("type"),
@@ -71,15 +73,21 @@ def _rules_in_effect(spark: SparkSession, data_dir: str, at: Column) -> DataFram
                          target_id.alias("target_id"))
 
 
-def metric_dynamic_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each typed metric enriched with the rule version in effect at its event time."""
-    return _rules_in_effect(spark, data_dir, F.col("ts_ms"))
+def metric_dynamic_rules(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each typed metric enriched with the rule version in effect at its event time.
+
+    Metrics and rule updates are two streams; a later call with the same ``work_dir`` takes what is new in either.
+    """
+    work_dir = work_dir or new_output_dir(spark, "dynamic_rules")
+    rules = run_rule_updates(stream_table(spark, data_dir, "alert_rules"), "rule_id", work_dir)
+    return run_with_rules(stream_table(spark, data_dir, "metric_points"), "ts_ms", rules,
+                          lambda metrics, known: with_rules_in_effect(metrics, known, F.col("ts_ms")), RULE_DELAY_MS, work_dir)
 
 
 def rule_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed metric enriched with the rule snapshot loaded at the last
     whole minute at or before its event time."""
-    return _rules_in_effect(spark, data_dir, floor_ms(F.col("ts_ms"), MS_PER_MINUTE))
+    return with_rules_in_effect(metric_points(spark, data_dir), alert_rules(spark, data_dir), floor_ms(F.col("ts_ms"), MS_PER_MINUTE))
 
 
 _AS_OF_SQL = """
