@@ -2,9 +2,12 @@
 
 The trees are grown from a bounded sample and every vector is filed in one leaf
 of each. A query walks all trees through one priority queue, taking the leaf
-whose borders it misses by least next, until the leaves promise enough
-candidates. The candidates are then ranked by their exact distance. Equal
-vectors are filed once, with as many of their ids as an answer can need.
+whose borders it misses by least next, until the leaves hold enough candidates. How
+many are enough depends on the vectors, so it is measured: a bounded number of
+probe queries is answered exactly, and the walk goes on for as long as it takes
+to meet the wanted share of their true neighbours. The candidates are then
+ranked by their exact distance. Equal vectors are filed once, with as many of
+their ids as an answer can need.
 """
 
 from __future__ import annotations
@@ -26,14 +29,15 @@ from rivulet.session import read_table, store
 class ForestSettings:
     """``trees`` in the forest; ``leaf_size``: rows a leaf should hold; ``sample``: rows the trees
     are grown from; ``max_leaves``: bound of a tree, and so of what is sent to the tasks;
-    ``visit``: share of a tree's rows that a query collects from the whole forest before it stops;
-    ``group_rows``: most rows of a leaf that one task compares at once."""
+    ``recall``: share of the true neighbours of ``probes`` queries that the walk must meet;
+    ``group_rows``: rows, and queries, of a leaf that one task compares at once, on average."""
 
     trees: int = 8
     leaf_size: int = 400
     sample: int = 50_000
     max_leaves: int = 4096
-    visit: float = 1.0
+    recall: float = 0.95
+    probes: int = 100
     group_rows: int = 20_000
 
 
@@ -73,22 +77,29 @@ class Forest:
             found[:, tree] = (tree << self.depth) + node - (2 ** self.depth - 1)
         return found
 
-    def visit(self, vector: np.ndarray, sizes: dict[int, int], wanted: int) -> list[int]:
-        """Leaves to search, nearest borders first, until they hold ``wanted`` rows."""
+    def walk(self, vector: np.ndarray) -> Iterator[int]:
+        """All leaves, those whose borders the vector misses by least first."""
         margins = self.planes @ vector - self.offsets
         queue = [(0.0, tree, 0) for tree in range(self.trees)]
-        found, rows, first_leaf = [], 0, 2 ** self.depth - 1
-        while queue and rows < wanted:
+        first_leaf = 2 ** self.depth - 1
+        while queue:
             missed, tree, node = heapq.heappop(queue)
             if node >= first_leaf:
-                leaf = (tree << self.depth) + node - first_leaf
-                found.append(leaf)
-                rows += sizes.get(leaf, 0)
+                yield (tree << self.depth) + node - first_leaf
                 continue
             margin = margins[tree, node]
             near, far = (2 * node + 2, 2 * node + 1) if margin >= 0 else (2 * node + 1, 2 * node + 2)
             heapq.heappush(queue, (missed, tree, near))
             heapq.heappush(queue, (max(missed, abs(margin)), tree, far))
+
+    def visit(self, vector: np.ndarray, sizes: dict[int, int], wanted: int) -> list[int]:
+        """The first leaves of the walk that hold ``wanted`` rows together."""
+        found, rows = [], 0
+        for leaf in self.walk(vector):
+            if rows >= wanted:
+                break
+            found.append(leaf)
+            rows += sizes.get(leaf, 0)
         return found
 
 
@@ -117,24 +128,68 @@ def compare_leaf(k: int):
     return compare
 
 
+def nearest_to_probes(probes: np.ndarray, k: int):
+    """A function that gives each of the ``probes`` its ``k`` nearest rows of every batch, with their leaves."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            vectors, leaves = np.stack(batch["v"]).astype(float), batch["leaves"].to_numpy()
+            for number, probe in enumerate(probes):
+                scores = ((vectors - probe) ** 2).sum(axis=1)
+                near = np.argsort(scores, kind="stable")[:k]
+                yield pd.DataFrame({"probe": number, "score": scores[near], "leaves": leaves[near]})
+    return compare
+
+
+def rows_to_visit(forest: Forest, filed: DataFrame, queries: DataFrame, sizes: dict[int, int], k: int,
+                  settings: ForestSettings) -> int:
+    """Rows that a walk must collect to meet ``settings.recall`` of the true neighbours of some queries.
+
+    ``filed`` holds the distinct vectors with their ``leaves``. Each is compared with every probe, of which
+    there are ``settings.probes`` at most, so this costs one pass over the vectors.
+    """
+    drawn = queries.orderBy(unit_draw(F.col("query_id")), "query_id").limit(settings.probes).toPandas()["q"]
+    if drawn.empty:
+        return 0
+    probes = np.stack(drawn).astype(float)
+    best = Window.partitionBy("probe").orderBy("score")
+    # The nearest row of a probe is the probe itself.
+    nearest = (filed.select("v", "leaves").mapInPandas(nearest_to_probes(probes, k + 1),
+                                                       "probe int, score double, leaves array<long>")
+               .withColumn("n", F.row_number().over(best)).where(F.col("n").between(2, k + 1))
+               .groupBy("probe").agg(F.collect_list("leaves").alias("found")).collect())
+    needed = []
+    for row in nearest:
+        before, rows = {}, 0
+        for leaf in forest.walk(probes[row["probe"]]):
+            before[leaf] = rows
+            rows += sizes.get(leaf, 0)
+        needed += [1 + min(before[leaf] for leaf in leaves) for leaves in row["found"]]
+    return int(np.quantile(needed, settings.recall, method="higher")) if needed else 1
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, *, key: str = "vec_id",
                        vector: str = "embedding", settings: ForestSettings = ForestSettings()) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``key`` and ``score`` of the ``k`` nearest rows found for every query.
 
     Distances are Euclidean; ties go to the smaller key. A row is no neighbour
     of its own key. Vectors that are null, zero or hold a null or a non-finite
-    component take no part, nor do rows without a key; a repeated key with the
-    same vector counts once. With fewer than ``k`` others, all are returned.
+    component take no part, nor do rows without a key, nor vectors that have
+    not the commonest length (the smaller one, if two are); a repeated key with
+    the same vector counts once. With fewer than ``k`` others, all are
+    returned, and without any usable vector no rows.
     """
     rows = (vectors.select(F.col(key).alias("id"), F.col(vector).alias("v"), is_query.alias("query"))
             .where(usable(F.col("v")) & F.col("id").isNotNull()))
+    lengths = rows.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    rows = rows.where(F.size("v") == (lengths["length"] if lengths else 0))
     smallest = Window.partitionBy("v").orderBy("id")
     filed = store(rows.select("id", "v").distinct().withColumn("n", F.row_number().over(smallest))
                   .where(F.col("n") <= k + 1).groupBy("v").agg(F.collect_list("id").alias("ids")), "distinct-vectors")
     total = filed.count()
     share = min(1.0, settings.sample / max(total, 1))
     sample = filed.where(unit_draw(F.col("v")) < share).select("v").toPandas()["v"]
-    forest = Forest(np.array(sample.tolist(), float).reshape(len(sample), -1), total, settings)
+    points = np.array(sample.tolist(), float).reshape(len(sample), lengths["length"] if lengths else 0)
+    forest = Forest(points, total, settings)
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     @F.pandas_udf("array<long>")
@@ -142,21 +197,28 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, *, key
         for batch in batches:
             yield pd.Series(list(shared.value.leaves(np.stack(batch).astype(float))))
 
-    index = store(filed.withColumn("leaves", leaves("v")), "leaves").withColumn("leaf", F.explode("leaves")).drop("leaves")
+    placed = store(filed.withColumn("leaves", leaves("v")), "leaves")
+    index = placed.withColumn("leaf", F.explode("leaves")).drop("leaves")
     # One number per leaf, at most trees x max_leaves.
     sizes = {row["leaf"]: row["count"] for row in index.groupBy("leaf").count().collect()}
+    queries = rows.where(F.col("query")).select(F.col("id").alias("query_id"), F.col("v").alias("q")).distinct()
+    wanted = max(rows_to_visit(forest, placed, queries, sizes, k, settings), 20 * k)
 
     @F.pandas_udf("array<long>")
     def visits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield batch.map(lambda v: shared.value.visit(np.asarray(v, float), sizes, max(settings.visit * total, 20 * k)))
-
-    queries = rows.where(F.col("query")).select(F.col("id").alias("query_id"), F.col("v").alias("q")).distinct()
-    parts = -(-max(sizes.values(), default=1) // settings.group_rows)
-    walked = (queries.withColumn("leaf", F.explode(visits("q")))
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    split = index.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(parts)).cast("int"))
-    measured = (walked.groupBy("leaf", "part").cogroup(split.groupBy("leaf", "part"))
+            yield batch.map(lambda v: shared.value.visit(np.asarray(v, float), sizes, wanted))
+
+    walked = store(queries.withColumn("visited", visits("q")), "visits").withColumn("leaf", F.explode("visited"))
+    busiest = walked.groupBy("leaf").count().agg(F.max("count")).first()[0] or 1
+    # A task compares one part of a leaf's rows with one part of its queries.
+    parts, query_parts = (-(-largest // settings.group_rows) for largest in (max(sizes.values(), default=1), busiest))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    part_of = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    asked = walked.drop("visited").withColumns({"part": every(parts)}).withColumn("asked", part_of("query_id", query_parts))
+    split = index.withColumn("part", part_of("v", parts)).withColumn("asked", every(query_parts))
+    group = ["leaf", "part", "asked"]
+    measured = (asked.groupBy(*group).cogroup(split.groupBy(*group))
                 .applyInPandas(compare_leaf(k), "query_id long, score double, ids array<long>")
                 .select("query_id", "score", F.explode("ids").alias(key)).where(F.col(key) != F.col("query_id")))
     best = Window.partitionBy("query_id").orderBy("score", key)

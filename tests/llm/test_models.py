@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rivulet.llm.neighbours import nearest_neighbours
+from rivulet.llm.neighbours import ForestSettings, nearest_neighbours
 from rivulet.llm.pages import extract_main_text, main_text, page_lines, shared_lines
 from rivulet.llm.pieces import MARK, MODEL_FILE, PieceLattice, encode_texts, ship_model
 from rivulet.llm.toxicity import Automaton, score_toxicity, train_toxicity
@@ -162,6 +162,30 @@ def test_neighbours_agree_with_brute_force_on_few_vectors(spark):
     assert len(got) == 150
 
 
+def test_walk_through_split_trees_finds_most_neighbours(spark):
+    random = np.random.default_rng(1)
+    points = random.standard_normal((3000, 24)).astype(np.float32).astype(float)
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    # Small leaves and groups, so that trees are deep and leaves meet their queries in several tasks.
+    settings = ForestSettings(leaf_size=50, group_rows=20)
+    got = nearest_neighbours(df, F.col("vec_id") % 20 == 0, 10, settings=settings).collect()
+    found = {(r["query_id"], r["vec_id"]): r["score"] for r in got}
+    true = {(q, int(i)) for q in range(0, 3000, 20)
+            for i in np.argsort(((points - points[q]) ** 2).sum(1), kind="stable")[1:11]}
+    assert len(got) == len(found) == len(true) and len(true & found.keys()) >= 0.9 * len(true)
+    assert all(score == pytest.approx(np.linalg.norm(points[q] - points[i])) for (q, i), score in found.items())
+
+
+@pytest.mark.parametrize("rows, expected", [
+    ([], []), ([(1, None), (2, [0.0, 0.0])], []), ([(20, [1.0, 2.0])], []),
+    # The vector of another length takes no part; the repeated row counts once.
+    ([(20, [1.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (3, [4.0, 4.0]), (40, [1.0])], [(20, 1, 1, 1.0), (20, 2, 3, 5.0)]),
+])
+def test_few_or_no_vectors(spark, rows, expected):
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert sorted(map(tuple, nearest_neighbours(df, F.col("vec_id") % 20 == 0).collect())) == expected
+
+
 def test_most_pieces_are_those_of_the_tokenizer(lattice):
     text = ("The international conference on water and energy will take place in the northern part of the country. "
             "Many people have said that they would like to see more of these meetings, because good ideas need time. "
