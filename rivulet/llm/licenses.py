@@ -6,7 +6,8 @@ position minus template position) on which a copy of the template would lie. A
 full diagonal is an exact copy, whatever lies beside it. The other diagonals of
 one copy, as left by added or missing words, are merged, and a merged span is
 verified: the word pairs that it has in the template's order must cover enough
-of the template.
+of the template, and the name of the license must stand in it unchanged, as one
+word more can make it another license.
 """
 
 from __future__ import annotations
@@ -26,9 +27,12 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
+    """``text`` that tells a license; ``name``: its part that no copy may change."""
+
     label: str
     text: str
     exact: bool = False
+    name: str = ""
 
 
 PHRASES = (
@@ -36,6 +40,15 @@ PHRASES = (
     Template("gpl", "general public license", exact=True),
     Template("reserved", "all rights reserved", exact=True),
 )
+# Terms that Creative Commons licenses add to attribution.
+CREATIVE_COMMONS = (
+    ("cc-by", ""),
+    ("cc-by-sa", " sharealike"),
+    ("cc-by-nd", " noderivatives"),
+    ("cc-by-nc", " noncommercial"),
+    ("cc-by-nc-sa", " noncommercial sharealike"),
+    ("cc-by-nc-nd", " noncommercial noderivatives"),
+)
 # Opening or operative sentences of widely used licenses.
 NOTICES = (
     Template("apache", "licensed under the apache license version 2 0"),
@@ -46,9 +59,17 @@ NOTICES = (
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
                     " provided that the following conditions are met"),
     Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"
-                    " general public license as published by the free software foundation"),
-    Template("mpl", "this source code form is subject to the terms of the mozilla public license"),
-    Template("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+                    " general public license as published by the free software foundation", name="gnu general public license"),
+    Template("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license"
+                     " as published by the free software foundation", name="gnu lesser general public license"),
+    Template("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license"
+                     " as published by the free software foundation", name="gnu affero general public license"),
+    Template("mpl", "this source code form is subject to the terms of the mozilla public license",
+             name="mozilla public license"),
+    *[Template(label, f"this work is licensed under a creative commons attribution{terms} 4 0 international license",
+               name=f"creative commons attribution{terms} 4 0") for label, terms in CREATIVE_COMMONS],
+    # Short forms; "cc by" alone is one of the phrases.
+    *[Template(label, label.replace("-", " "), name=label.replace("-", " ")) for label, terms in CREATIVE_COMMONS if terms],
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"
                     " is hereby granted"),
     Template("public-domain", "this is free and unencumbered software released into the public domain"),
@@ -63,7 +84,7 @@ def find_templates(docs: DataFrame, templates: Sequence[Template], identity: Seq
     starts (from 0) and ``cover`` the confirmed share of the template's word
     pairs. ASCII capitals count as small letters. An exact template needs every
     word; others a cover of ``min_cover``, in order, over diagonals at most
-    ``max_shift`` apart. Null and empty texts hold nothing; rows that agree in ``identity``
+    ``max_shift`` apart, with all words of its name together. Null and empty texts hold nothing; rows that agree in ``identity``
     must agree in text and give one set of places. Overlapping places all count.
     """
     spark = docs.sparkSession
@@ -85,21 +106,32 @@ def find_templates(docs: DataFrame, templates: Sequence[Template], identity: Seq
                  .agg(F.collect_set("at").alias("places")))
     is_full = F.size("places") == F.col("pairs")
     full = diagonals.where(is_full).withColumns({"start": F.col("diagonal"), "cover": F.lit(1.0)}).select(*found)
+    # The places in its template whose word pairs make up a name.
+    names = F.create_map(*[c for i, t, _ in split for c in (F.lit(i), F.array(*map(F.lit, _name_places(t))).cast("array<int>"))])
     # A diagonal starts a new copy unless it lies close to the one before it.
     along = Window.partitionBy(*identity, "template").orderBy("diagonal")
     merged = (diagonals.where(~F.col("exact") & ~is_full)
               .withColumn("opens", F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > max_shift, F.lit(True)))
               .withColumn("copy", F.sum(F.col("opens").cast("int")).over(along))
               .groupBy(*copy, "copy")
-              .agg(F.flatten(F.collect_list(F.transform("places", lambda at: F.struct(
+              .agg(F.max(F.size(F.array_except(names[F.col("template")], "places")) == 0).alias("named"), F.flatten(F.collect_list(F.transform("places", lambda at: F.struct(
                   (F.col("diagonal") + at).alias("word"), (-at).alias("back"))))).alias("votes")))
     enough = F.col("pairs") * min_cover
-    near = (merged.where(F.size("votes") >= enough).withColumn("run", _longest_run(F.col("votes")))
+    near = (merged.where(F.col("named") & (F.size("votes") >= enough)).withColumn("run", _longest_run(F.col("votes")))
             .withColumns({"start": F.col("run.start"), "cover": F.col("run.size") / F.col("pairs")})
             .where(F.col("cover") >= min_cover).select(*found))
     return full.unionByName(near)
 
 
+def _name_places(template: Template) -> list[int]:
+    """Where in the template the word pairs of its name start."""
+    name, every = template.name.split(), template.text.split()
+    if not name:
+        return []
+    start = next(i for i in range(len(every)) if every[i:i + len(name)] == name)
+    return list(range(start, start + len(name) - 1))
+
+
 def _longest_run(votes: Column) -> Column:
     """``size`` and ``start`` (its first word) of the longest run of votes that rises in the text and in the template.
 

@@ -107,6 +107,35 @@ def test_notices_are_verified_on_their_words(spark):
         ("mit", 1.0), ("mpl", 1.0), ("mpl", 12 / 13), ("", 0.0), ("mpl", 11 / 13), ("mit", 1.0)]
 
 
+def test_one_word_more_makes_another_license(spark):
+    notice = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = [notice.format(terms) for terms in
+             ["", "-ShareAlike", "-NonCommercial", "-NonCommercial-NoDerivatives", "-SomethingElse"]]
+    texts += [texts[2].replace("This work is", "This is"), "CC BY-ND",
+              "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published"
+              " by the Free Software Foundation"]
+    got = scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r["labels"] for r in got] == [
+        "cc-by", "cc-by-sa", "cc-by-nc", "cc-by-nc-nd", "", "cc-by-nc", "cc-by,cc-by-nd", "gpl,lgpl"]
+
+
+def test_license_phrases_agree_with_a_plain_search(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choice(["cc", "by", "CC-BY", "all", "rights", "reserved", "general", "public", "license", "é"])
+                      for _ in range(draw.randint(0, 60))) for _ in range(60)] + ["all rights reserved " * 5000, None]
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    got = {r["doc_id"]: r for r in scan_licenses(frame(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        ws = (text or "").lower().replace("-", " ").split()
+        found = [(at, label) for phrase, label in phrases.items() for at in range(len(ws))
+                 if ws[at:at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in found]
+        assert (got[i]["n_words"], got[i]["n_base"], got[i]["first_word"], got[i]["last_word"], got[i]["base_labels"]) == (
+            len(ws), len(found), min(starts, default=None), max(starts, default=None),
+            ",".join(sorted({label for _, label in found})))
+    assert scan_licenses(frame(spark, texts).limit(0)).count() == 0
+
+
 def test_repeated_rows_keep_their_licenses(spark):
     docs = spark.createDataFrame([(1, "All rights reserved.")] * 2, "doc_id long, text string")
     assert [(r["n_base"], r["labels"]) for r in scan_licenses(docs).collect()] == [(1, "reserved")] * 2
