@@ -41,7 +41,9 @@ class Automaton:
 
     A state is the set of (trie node, edits) that the letters so far can have
     reached; its successors are remembered, so common beginnings cost one
-    lookup a letter. A term that ends in ``*`` matches any longer word.
+    lookup a letter. A term that ends in ``*`` matches any longer word. At the
+    start of a word only digits count as edits (``1diot``): with another first
+    letter it is nearly always another word.
     """
 
     terms: list[str]
@@ -53,6 +55,7 @@ class Automaton:
     def __post_init__(self):
         for term in self.terms:
             node = 0
+            self._limit[0] = max(self._limit[0], self.edits(term))
             for letter in term.rstrip("*"):
                 if letter not in self._trie[node]:
                     self._trie[node][letter] = len(self._trie)
@@ -83,11 +86,12 @@ class Automaton:
     def _step(self, state: tuple, letter: str) -> tuple:
         reached: dict[int, int] = {}
         for node, cost in state:
-            options = [(node, cost + 1)] if node else []
+            edited = node or not letter.isalpha()
+            options = [(node, cost + 1)] if edited else []
             options += [(child, cost + (letter != have)) for have, child in self._trie[node].items()
-                        if letter == have or node]
+                        if letter == have or edited]
             for target, total in options:
-                if total <= self._limit[target] and total < reached.get(target, 9) or total == 0:
+                if total <= self._limit[target] and total < reached.get(target, 9):
                     reached[target] = total
         return self._close(reached)
 
@@ -105,7 +109,7 @@ class Automaton:
                 if cost == 0 and node in self._ends and (self._ends[node][-1] == "*" or at == len(word) - 1):
                     best = (self._ends[node], 0)
         spelled = min(((cost, self._ends[node]) for node, cost in state
-                       if node in self._ends and self._ends[node][-1] != "*"), default=None)
+                       if node in self._ends and cost <= self.edits(self._ends[node])), default=None)
         return best or (spelled and (spelled[1], spelled[0]))
 
 

@@ -78,6 +78,14 @@ def test_automaton_finds_terms_within_one_edit():
     assert Automaton(["vile*"]).match("vileness") == ("vile*", 0)
 
 
+@pytest.mark.parametrize("word, found", [
+    ("1diot", ("idiot", 1)), ("1idiot", ("idiot", 1)), ("1di0t", None), ("pidiot", None), ("idio", ("idiot", 1)),
+    # The short term has no misspellings, though a longer one begins with it.
+    ("ide", None), ("idio7s", ("idiots", 1))])
+def test_digits_stand_for_first_letters(word, found):
+    assert Automaton(["idiot", "idi", "idiots"]).match(word) == found
+
+
 def test_toxicity_learns_terms_and_catches_misspellings(spark):
     clean = [f"plain words number {i} about rivers and lakes" for i in range(300)]
     toxic = [f"you are a dreadful person number {i} of rivers" for i in range(40)]
