@@ -37,7 +37,20 @@ FURNITURE_NAMES = frozenset(
     "consent contentinfo cookie cookies disqus footer form header menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo promotion related replies search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
+# These mark furniture only alone or beside another such word: "related-posts" does, "related-work" does not.
+ALSO_IN_TEXTS = {"comment", "form", "header", "notice", "notices", "related", "search", "share", "social"}
+CONTAINERS = frozenset(
+    "area article articles bar block bottom box button buttons container content icons inner items left link links list "
+    "main media news outer page panel post posts right row section site stories top wrap wrapper".split())
 MAIN = {"article", "main"}
+# End tags may be left out: an element of the key ends open ones of the first set, unless one of the second lies between.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"})),
+}
 SPACE = re.compile(r"\s+")
 
 
@@ -46,8 +59,31 @@ def _is_furniture(tag: str, attributes: str) -> bool:
         return True
     if tag in MAIN or tag in ("html", "body") or not attributes:
         return False
-    return any(FURNITURE_NAMES.intersection(re.split(r"[\s_-]+", (a or b or c).lower()))
-               for _, a, b, c in ATTRIBUTE.findall(attributes))
+    return any(_names_furniture(name) for _, a, b, c in ATTRIBUTE.findall(attributes) for name in (a or b or c).lower().split())
+
+
+def _names_furniture(name: str) -> bool:
+    parts = set(re.split(r"[_-]+", name))
+    found = parts & FURNITURE_NAMES
+    return bool(found - ALSO_IN_TEXTS) or bool(found) and parts <= FURNITURE_NAMES | CONTAINERS
+
+
+def _still_open(stack: Sequence[tuple], tag: str) -> int:
+    """How many elements of the ``stack`` stay open when ``tag`` starts, as HTML lets authors leave out end tags."""
+    left = len(stack)
+    # A block ends the paragraph that it would otherwise stand in.
+    for depth in range(len(stack) - 1, -1, -1):
+        if stack[depth][0] == "p":
+            left = depth
+        if stack[depth][0] not in INLINE:
+            break
+    ended, borders = ENDS.get(tag, ((), ()))
+    for depth in range(len(stack) - 1, -1, -1) if ended else ():
+        if stack[depth][0] in borders:
+            break
+        if stack[depth][0] in ended:
+            left = min(left, depth)
+    return left
 
 
 def page_lines(html: str | None) -> list[tuple[str, bool]]:
@@ -73,6 +109,9 @@ def page_lines(html: str | None) -> list[tuple[str, bool]]:
             continue
         if tag not in INLINE and tag != "br":
             close_block()
+            if not token[1] and tag not in RAW and tag not in VOID:
+                del stack[_still_open(stack, tag):]
+                hidden, main = stack[-1][1:] if stack else (False, False)
         if token[1]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:

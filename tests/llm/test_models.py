@@ -23,6 +23,27 @@ def test_page_lines_leave_out_furniture():
     assert page_lines(None) == page_lines("") == []
 
 
+@pytest.mark.parametrize("html, lines", [
+    ('<p class="notice">x<p>Real text<p>More', ["Real text", "More"]),
+    ('<p class="ad">x <b>y<div>Real text</div>', ["Real text"]),
+    ('<ul><li class="ad">x<ul><li>y</ul>z<li>Real<li>More</ul>', ["Real", "More"]),
+    ('<dl><dt class="ad">x<dd>Real</dl>', ["Real"]),
+    ('<table><tr><td class="ad">x<td>Real<tr class="ad"><td>x<tr><td>More</table>', ["Real", "More"]),
+    ('<section class="related-work"><p>Real</section><div class="related-posts">x</div><div id="site_header">x</div>', ["Real"]),
+    ('<div class="wide cookie-banner">x</div><h2>Real</h2>', ["Real"]),
+])
+def test_furniture_ends_where_html_ends_it(html, lines):
+    assert page_lines(f"<article>{html}</article>") == [(line, True) for line in lines]
+
+
+def test_odd_pages(spark):
+    rows = [(1, "u", None), (1, "u", None), (None, None, "<p>" + "long " * 200_000), (2, "u", "<b"), (3, "u", "a < b &amp; c")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("old"))
+    got = sorted((r["page_id"] or 0, r["text"]) for r in extract_main_text(df).collect())
+    assert got == [(0, ("long " * 200_000).strip()), (1, ""), (1, ""), (2, "<b"), (3, "a < b & c")]
+    assert extract_main_text(df.limit(0)).count() == 0
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert shared_lines("abcbdab", "bdcaba") and len(shared_lines("abcbdab", "bdcaba")) == 4
     assert shared_lines("abc", "") == set() and shared_lines("abc", "abc") == {0, 1, 2}
