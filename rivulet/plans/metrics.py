@@ -12,7 +12,7 @@ from rivulet.operators.latest import latest_per_key
 from rivulet.operators.windows import count_windows
 from rivulet.session import new_output_dir, read_table
 from rivulet.streaming.ingest import stream_table
-from rivulet.streaming.rules import run_rule_updates, run_with_rules
+from rivulet.streaming.rules import run_rule_updates, run_with_reloads, run_with_rules
 
 # Rank requirement for approximate percentiles: accuracy 1000 keeps the rank
 # error within n / 1000.
@@ -84,10 +84,16 @@ def metric_dynamic_rules(spark: SparkSession, data_dir: str, work_dir: str | Non
                           lambda metrics, known: with_rules_in_effect(metrics, known, F.col("ts_ms")), RULE_DELAY_MS, work_dir)
 
 
-def rule_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each typed metric enriched with the rule snapshot loaded at the last
-    whole minute at or before its event time."""
-    return with_rules_in_effect(metric_points(spark, data_dir), alert_rules(spark, data_dir), floor_ms(F.col("ts_ms"), MS_PER_MINUTE))
+def rule_snapshot_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each typed metric enriched with the rules as they stood at the last whole minute at or before its event time.
+
+    Metrics are a stream, and the whole rule table is loaded again for every minute that begins in it; a later call
+    with the same ``work_dir`` takes new metrics only.
+    """
+    return run_with_reloads(
+        stream_table(spark, data_dir, "metric_points"), "ts_ms", lambda: alert_rules(spark, data_dir), MS_PER_MINUTE,
+        lambda metrics, known: with_rules_in_effect(metrics, known, floor_ms(F.col("ts_ms"), MS_PER_MINUTE)),
+        work_dir or new_output_dir(spark, "rule_snapshots"))
 
 
 _AS_OF_SQL = """

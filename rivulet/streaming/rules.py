@@ -1,4 +1,4 @@
-"""Rules that arrive as a stream of their own and apply to later events."""
+"""Rules for a stream of events: from a stream of their own, or loaded whole again at intervals."""
 
 from __future__ import annotations
 
@@ -41,3 +41,26 @@ def run_with_rules(events: DataFrame, time: str, rules: KeyedTable, apply: Calla
 
     run_query(events.writeStream.foreachBatch(each_batch(write)), f"{out_dir}/checkpoint", available_now, "10 seconds")
     return done.read().unionByName(apply(waiting.read(), rules.read()))
+
+
+def run_with_reloads(events: DataFrame, time: str, load: Callable[[], DataFrame], interval: int,
+                     apply: Callable[[DataFrame, DataFrame], DataFrame], out_dir: str, available_now: bool = True) -> DataFrame:
+    """``apply(events, rules)`` for a stream of events, with all rules loaded again once per ``interval`` of event time.
+
+    The first micro-batch with an event of a later interval than the last load calls ``load`` and stores what it
+    returns; the others take the stored rules, also after a restart. A micro-batch that is run again finds the
+    rules that it had. ``apply`` picks the versions in effect, as one load may serve events of several intervals.
+    """
+    spark = events.sparkSession
+    loads = Snapshot(spark, f"{out_dir}/rules", load().withColumn("_interval", F.lit(0).cast("long")).schema)
+    done = BatchLog(spark, f"{out_dir}/done", apply(spark.createDataFrame([], events.schema), load().limit(0)).schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.max(F.floor(F.col(time) / interval))).first()[0]
+        last = loads.read(before=batch_id).agg(F.max("_interval")).first()[0]
+        if newest is not None and (last is None or newest > last):
+            loads.write(batch_id, load().withColumn("_interval", F.lit(newest).cast("long")))
+        done.write(batch_id, apply(batch, loads.read(before=batch_id + 1).drop("_interval")))
+
+    run_query(events.writeStream.foreachBatch(each_batch(write)), f"{out_dir}/checkpoint", available_now, "10 seconds")
+    return done.read()
