@@ -65,19 +65,25 @@ def latest_version_before(events: DataFrame, versions: DataFrame, event_key: Col
     The version in effect is the one with the greatest ``version_time`` not
     after the event time, ties to the greatest ``version_order``. Versions are
     gathered per key into a sorted array and joined to the events on the key
-    alone, and the array is
-    searched per row, so no event is ever paired with several versions.
+    alone, and each event finds its place in the array by binary search, so no
+    event is ever paired with several versions. Versions without a time are
+    never in effect.
     Adds ``_version`` (a struct of ``payload``, or null) to ``events``.
     """
-    per_key = (versions.groupBy(F.col(version_key).alias("_vk"))
+    per_key = (versions.where(F.col(version_time).isNotNull()).groupBy(F.col(version_key).alias("_vk"))
                .agg(F.array_sort(F.collect_list(F.struct(
                    F.col(version_time).alias("_vt"),
                    *[F.col(c).alias(f"_vo{i}") for i, c in enumerate(version_order)],
                    *[F.col(c) for c in payload]))).alias("_versions")))
     joined = (events.withColumn("_ek", event_key).withColumn("_et", event_time)
               .join(per_key, F.col("_ek") == F.col("_vk"), "left"))
-    in_effect = F.filter(F.col("_versions"), lambda v: v["_vt"] <= F.col("_et"))
-    chosen = F.element_at(in_effect, -1)
-    return (joined.withColumn("_version", F.when(F.size(in_effect) > 0,
-                                                 F.struct(*[chosen[c].alias(c) for c in payload])))
-            .drop("_ek", "_et", "_vk", "_versions"))
+    # The number of versions at or before the event, built up from its highest binary digit.
+    digits = F.sequence(F.floor(F.log2(F.size("_versions"))).cast("int"), F.lit(0), F.lit(-1))
+
+    def further(count: Column, digit: Column) -> Column:
+        more = count + F.call_function("shiftleft", F.lit(1), digit)
+        return F.when((more <= F.size("_versions")) & (F.get("_versions", more - 1)["_vt"] <= F.col("_et")), more).otherwise(count)
+    joined = joined.withColumn("_count", F.aggregate(digits, F.lit(0), further))
+    chosen = F.get("_versions", F.col("_count") - 1)
+    return (joined.withColumn("_version", F.when(F.col("_count") > 0, F.struct(*[chosen[c].alias(c) for c in payload])))
+            .drop("_ek", "_et", "_vk", "_versions", "_count"))

@@ -108,3 +108,15 @@ def test_as_of_version(spark):
     got = latest_version_before(events, versions, F.col("type"), F.col("ts"), "type", "at", ["id"], ["id", "target"])
     assert sorted((r.type or "", r.ts, r["_version"] and r["_version"]["target"]) for r in got.collect()) == [
         ("", 30, None), ("cpu", 9, None), ("cpu", 10, "A"), ("cpu", 25, "C"), ("disk", 30, None), ("mem", 1, None)]
+
+
+def test_versions_are_found_in_histories_of_any_length(spark):
+    versions = spark.createDataFrame(
+        [(f"k{n}", 10 * i, i) for n in range(18) for i in range(n)] + [("k3", None, 99)], "type string, at long, id long")
+    events = spark.createDataFrame([(f"k{n}", ts) for n in range(18) for ts in range(-5, 185, 5)] + [("k3", None)], "t string, ts long")
+    got = latest_version_before(events, versions, F.col("t"), F.col("ts"), "type", "at", ["id"], ["id"]).collect()
+    assert len(got) == 18 * 38 + 1
+    for row in got:
+        known = int(row["t"][1:])
+        expected = None if row["ts"] is None or row["ts"] < 0 or not known else min(row["ts"] // 10, known - 1)
+        assert (row["_version"] and row["_version"]["id"]) == expected, row
