@@ -18,7 +18,7 @@ from rivulet.operators.dedup import first_per_key
 from rivulet.operators.sequence import Running, ordered_scan
 from rivulet.operators.sessions import assign_sessions
 from rivulet.operators.windows import flag_late, window_start
-from rivulet.session import new_output_dir, read_table
+from rivulet.session import new_output_dir, read_table, store
 from rivulet.streaming.dedup import run_dedup_ttl
 from rivulet.streaming.ingest import stream_table, table_source
 from rivulet.streaming.jobs import run_user_groups, run_visit_history
@@ -258,17 +258,21 @@ SELECT visit_date, CAST(rank AS INTEGER) AS rank, page_id, uv FROM (
 """
 
 
-def visits_in_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First sightings of all visits with a user, each with the start of its session."""
-    df = visits(spark, data_dir).where(F.col("user_id").isNotNull())
-    once = first_per_key(df, "visit_id", ["arrival_ms", *VISIT_TIE_ORDER])
-    return assign_sessions(once, ["user_id"], "event_ms", SESSION_GAP_MS, tie=["visit_id"])
+def visits_in_sessions(spark: SparkSession, data_dir: str, detail: str) -> DataFrame:
+    """First sightings of all visits with a user, each with its column ``detail`` and the start of its session."""
+    order = ["arrival_ms", *VISIT_TIE_ORDER]
+    # Columns of the order behind the last one in use cannot change what is taken.
+    order = order[:max(order.index("user_id"), order.index(detail)) + 1]
+    df = visits(spark, data_dir).where(F.col("user_id").isNotNull()).select("visit_id", *order)
+    once = store(first_per_key(df, "visit_id", order).select("user_id", "event_ms", "arrival_ms", "visit_id", detail),
+                 "first-sightings")
+    return assign_sessions(once, ["user_id"], "event_ms", SESSION_GAP_MS, tie=["arrival_ms"])
 
 
 def app_sessions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and their mean length per app and UTC day, both of the session's first visit."""
     first = F.min_by("app_id", F.struct("event_ms", "arrival_ms", "visit_id"))
-    sessions = visits_in_sessions(spark, data_dir).groupBy("user_id", "session_start").agg(
+    sessions = visits_in_sessions(spark, data_dir, "app_id").groupBy("user_id", "session_start").agg(
         first.alias("app_id"), (F.max("event_ms") - F.min("event_ms")).alias("length"))
     return (sessions.groupBy("app_id", utc_day(F.col("session_start")).alias("day"))
             .agg(F.count(F.lit(1)).alias("sessions"), F.avg("length").alias("mean_length_ms")))
@@ -276,7 +280,7 @@ def app_sessions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits split into sessions ending after 30 idle minutes."""
-    sessions = visits_in_sessions(spark, data_dir)
+    sessions = visits_in_sessions(spark, data_dir, "page_id")
     return (sessions.groupBy("user_id", "session_start")
             .agg(F.max("event_ms").alias("session_end"), F.count(F.lit(1)).alias("visits"),
                  F.count_distinct("page_id").alias("pages")))
@@ -287,9 +291,8 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Visits without a page take part in splitting the sessions only.
     """
-    paged = visits_in_sessions(spark, data_dir).where(F.col("page_id").isNotNull())
-    steps = ordered_scan(paged.select("user_id", "event_ms", "arrival_ms", "visit_id", "session_start", "page_id"),
-                         ["user_id"], ["event_ms", "arrival_ms", "visit_id"],
+    paged = store(visits_in_sessions(spark, data_dir, "page_id").where(F.col("page_id").isNotNull()), "visits-in-sessions")
+    steps = ordered_scan(paged, ["user_id"], ["event_ms", "arrival_ms", "visit_id"],
                          lags={"from_page": "page_id", "from_session": "session_start"})
     return (steps.where(F.col("from_session") == F.col("session_start"))
             .groupBy("from_page", F.col("page_id").alias("to_page"))

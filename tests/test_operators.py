@@ -11,6 +11,7 @@ from rivulet.operators.patterns import next_match
 from rivulet.operators.sequence import Running, ordered_scan
 from rivulet.operators.sessions import assign_sessions
 from rivulet.operators.windows import count_windows, flag_late
+from rivulet.plans import visits
 
 HOUR = 3_600_000
 
@@ -120,3 +121,27 @@ def test_versions_are_found_in_histories_of_any_length(spark):
         known = int(row["t"][1:])
         expected = None if row["ts"] is None or row["ts"] < 0 or not known else min(row["ts"] // 10, known - 1)
         assert (row["_version"] and row["_version"]["id"]) == expected, row
+
+
+def counted(df, reads):
+    """``df``, whose rows add to the accumulator ``reads`` each time they are computed."""
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(count, df.schema)
+
+
+@pytest.mark.parametrize("query, want", [
+    ("page_transitions", [(1, 2, 50, 1), (2, 1, 49, 1)]),
+])
+def test_session_queries_compute_first_sightings_once(spark, monkeypatch, query, want):
+    # One user who changes between two pages without a pause, each visit delivered twice; others with one visit.
+    rows = [(f"v{i}", "20260301", 1 + i % 2, "u", "url", "app", i * 1000, i * 1000 + late, 5) for i in range(100) for late in (0, 7)]
+    rows += [(f"w{i}", "20260301", 1, f"u{i}", "url", "app", i, i, 5) for i in range(20)]
+    table = spark.createDataFrame(rows, "visit_id string, visit_date string, page_id int, user_id string, url string, "
+                                        "app_id string, event_ms long, arrival_ms long, dwell_ms long")
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(visits, "visits", lambda *_: counted(table, reads))
+    assert sorted(tuple(r) for r in getattr(visits, query)(spark, "").collect()) == want
+    assert reads.value == len(rows)
