@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.latest import earliest_per_key
 from rivulet.operators.sequence import Running, ordered_scan
-from rivulet.session import checkpoint_root
+from rivulet.session import checkpoint_root, store
 
 
 def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -42,24 +42,23 @@ def keep_with_ttl(df: DataFrame, key: str, time: str, ttl_ms: int,
     one distributed scan; the chain is then followed by pointer doubling, so
     ``log2`` of the longest chain joins replace a sequential walk and no key
     is ever gathered into one task. Keys whose times span less than
-    ``ttl_ms`` keep just their first row and skip the doubling.
+    ``ttl_ms`` keep just their first row; only the rows of the others are
+    brought together by time.
     """
     columns = df.columns
-    spark = df.sparkSession
-    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(tie_order)],
-                      F.struct(*[F.col(c) for c in columns]).alias("_row"))
-    # One candidate row per (key, time): pre-aggregates copies before any walk.
-    firsts = (df.groupBy(F.struct(F.col(key)).alias("_k"), F.col(time).alias("_t"))
-              .agg(F.min(ranked)["_row"].alias("_row")))
-    spans = (firsts.groupBy("_k")
-             .agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi")))
-    short = spans.where(F.col("_hi") - F.col("_lo") < ttl_ms).select("_k", F.col("_lo").alias("_t"))
-    long_keys = spans.where(F.col("_hi") - F.col("_lo") >= ttl_ms)
+    df = df.where(F.col(time).isNotNull())
+    firsts = first_per_key(df, key, [time, *tie_order]).select(*columns)
+    spans = df.groupBy(key).agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
+    long_keys = store(spans.where(F.col("_hi") - F.col("_lo") >= ttl_ms)
+                      .select(F.struct(F.col(key)).alias("_k"), "_lo", "_hi"), "long-keys")
 
     longest = long_keys.agg(F.max(F.floor((F.col("_hi") - F.col("_lo")) / ttl_ms) + 1)).first()[0]
-    kept = short
+    kept = firsts
     if longest:
-        points = firsts.select("_k", "_t").join(long_keys.select("_k"), "_k", "left_semi")
+        # One candidate row per (key, time): pre-aggregates copies before any walk.
+        held = df.withColumn("_k", F.struct(F.col(key))).join(long_keys.select("_k"), "_k", "left_semi")
+        candidates = store(earliest_per_key(held, ["_k", time], tie_order, ["_k", *columns]), "long-key-rows")
+        points = candidates.select("_k", F.col(time).alias("_t"))
         probes = points.select("_k", (F.col("_t") + F.lit(ttl_ms)).alias("_s"),
                                F.lit(0).alias("_kind"), F.col("_t").alias("_src"))
         data = points.select("_k", F.col("_t").alias("_s"), F.lit(1).alias("_kind"),
@@ -71,8 +70,7 @@ def keep_with_ttl(df: DataFrame, key: str, time: str, ttl_ms: int,
                                                 F.when(F.col("_kind") == 1, F.col("_s")), "rows")])
         jump = _materialize(scanned.where(F.col("_kind") == 0)
                             .select("_k", F.col("_src").alias("_t"), F.col("_next").alias("_p")))
-        reached = _materialize(spans.join(long_keys.select("_k"), "_k", "left_semi")
-                               .select("_k", F.col("_lo").alias("_t")))
+        reached = long_keys.select("_k", F.col("_lo").alias("_t"))
         # After r rounds every kept row within 2**r - 1 hops of the first is
         # reached; a chain holds at most ``longest`` kept rows.
         rounds = max(1, math.ceil(math.log2(longest)))
@@ -88,6 +86,7 @@ def keep_with_ttl(df: DataFrame, key: str, time: str, ttl_ms: int,
                     a.join(b, (F.col("a._k") == F.col("b._k")) & (F.col("a._p") == F.col("b._t")), "left")
                     .select(F.col("a._k").alias("_k"), F.col("a._t").alias("_t"),
                             F.col("b._p").alias("_p")))
-        kept = kept.unionByName(reached)
-    return firsts.join(kept, ["_k", "_t"], "left_semi").select(
-        *[F.col(f"_row.{c}").alias(c) for c in columns])
+        later = reached.join(long_keys.select("_k", F.col("_lo").alias("_t")), ["_k", "_t"], "left_anti")
+        kept = firsts.unionByName(candidates.withColumn("_t", F.col(time)).join(later, ["_k", "_t"], "left_semi")
+                                  .select(*columns))
+    return kept

@@ -25,14 +25,15 @@ def run_dedup_ttl(rows: DataFrame, key: str, time: str, ttl_ms: int, tie_order:
     log = BatchLog(spark, f"{out_dir}/kept", rows.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        held = memory.read_near(batch, batch_id).join(batch.select(key).distinct(), key, "left_semi")
-        both = batch.withColumn("_new", F.lit(1)).unionByName(held.withColumn("_new", F.lit(0)), allowMissingColumns=True).persist()
+        both = batch.withColumn("_new", F.lit(1)).unionByName(
+            memory.read_near(batch, batch_id).withColumn("_new", F.lit(0)), allowMissingColumns=True)
         kept = keep_with_ttl(both, key, time, ttl_ms, ["_new", *tie_order]).persist()
         log.write(batch_id, kept.where("_new = 1").drop("_new"))
         newest = batch.agg(F.max(time)).first()[0]
-        memory.merge(batch_id, kept.groupBy(key).agg(F.max(time).alias(time)), expired=F.col(time) <= F.lit(newest) - ttl_ms)
+        last = kept.groupBy(key).agg(F.max(time).alias(time)).persist()
+        memory.merge(batch_id, last, expired=F.col(time) <= F.lit(newest) - ttl_ms)
+        last.unpersist()
         kept.unpersist()
-        both.unpersist()
 
     run_query(rows.writeStream.foreachBatch(each_batch(write)), f"{out_dir}/checkpoint", available_now, "1 minute")
     return log.read()

@@ -132,6 +132,15 @@ def counted(df, reads):
     return df.mapInArrow(count, df.schema)
 
 
+def test_keep_with_ttl_computes_its_input_a_fixed_number_of_times(spark):
+    rows = [("a", h * HOUR, str(h)) for h in range(0, 400, 10)] + [(f"k{i}", i, "x") for i in range(40)]
+    df, reads = spark.createDataFrame(rows, "id string, t long, tag string"), spark.sparkContext.accumulator(0)
+    got = keep_with_ttl(counted(df, reads), "id", "t", 36 * HOUR, ["tag"]).collect()
+    assert sorted(r.t for r in got if r.id == "a") == [h * HOUR for h in range(0, 400, 40)]
+    assert len(got) == 50
+    assert reads.value <= 3 * len(rows)
+
+
 @pytest.mark.parametrize("query, want", [
     ("page_transitions", [(1, 2, 50, 1), (2, 1, 49, 1)]),
 ])
