@@ -1,5 +1,7 @@
 """Operators on small hand-built inputs, with every larger key cut into ranges."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +145,7 @@ def test_keep_with_ttl_computes_its_input_a_fixed_number_of_times(spark):
 
 @pytest.mark.parametrize("query, want", [
     ("page_transitions", [(1, 2, 50, 1), (2, 1, 49, 1)]),
+    ("app_sessions_per_day", [("app", date(1970, 1, 1), 21, 99_000 / 21)]),
 ])
 def test_session_queries_compute_first_sightings_once(spark, monkeypatch, query, want):
     # One user who changes between two pages without a pause, each visit delivered twice; others with one visit.
