@@ -146,6 +146,7 @@ def test_keep_with_ttl_computes_its_input_a_fixed_number_of_times(spark):
 @pytest.mark.parametrize("query, want", [
     ("page_transitions", [(1, 2, 50, 1), (2, 1, 49, 1)]),
     ("app_sessions_per_day", [("app", date(1970, 1, 1), 21, 99_000 / 21)]),
+    ("user_sessions", sorted([("u", 0, 99_000, 100, 2)] + [(f"u{i}", i, i, 1, 1) for i in range(20)])),
 ])
 def test_session_queries_compute_first_sightings_once(spark, monkeypatch, query, want):
     # One user who changes between two pages without a pause, each visit delivered twice; others with one visit.
