@@ -23,22 +23,46 @@ from rivulet.session import read_table, store
 # Word-pair hashes are cut to 40 bits so that their sum over a line cannot overflow.
 PAIR_BITS = 40
 WORD = r"[^\x20\x09-\x0D]"
+# Bits of the table that tells which hashes may be wanted: 8 MB for a corpus of any size.
+SIEVE_BITS = 1 << 26
 
 
-def _halves(line: Column, min_words: int) -> Column:
-    """Keys of which two lines within one word of each other share one at least; null for short lines.
+def likely_among(rows: DataFrame, hashed: Column, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``hashed`` is not in the only column of ``wanted``.
 
-    Works on the text itself, which is much cheaper than splitting every line of a corpus.
+    No row that is wanted goes, so a join after this gives the same result but
+    shuffles little else. The table of bits that is broadcast has a fixed size.
     """
+    def place(value: Column) -> tuple[Column, Column]:
+        spot = F.pmod(value, F.lit(SIEVE_BITS))
+        return F.bitmap_bucket_number(spot), F.bitmap_bit_position(spot)
+    bucket, bit = place(F.col(wanted.columns[0]))
+    sieve = (wanted.select(bucket.alias("__bucket"), bit.alias("__bit")).repartition("__bucket")
+             .groupBy("__bucket").agg(F.bitmap_construct_agg("__bit").alias("__bits")))
+    bucket, bit = place(F.col("__hash"))
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(F.col("__bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("__hash", hashed).withColumns({"__bucket": bucket, "__bit": bit})
+            .join(F.broadcast(sieve), "__bucket")
+            .where(F.getbit(byte, (F.col("__bit") % 8).cast("int")) == 1).select(*rows.columns))
+
+
+def _with_halves(lines: DataFrame, min_words: int) -> DataFrame:
+    """Add ``halves``: keys of which two lines within one word of each other share one at least; null for short lines.
+
+    Works on the text itself, which is much cheaper than splitting every line of a corpus. The columns are added
+    one after the other so that each is computed once for all keys.
+    """
+    line, plain, size = F.col("line"), F.col("plain"), F.col("size")
     odd = line.contains("  ") | line.rlike(r"[\x09-\x0D]")
-    plain = F.btrim(F.when(odd, F.regexp_replace(line, SPACES, " ")).otherwise(line))
-    size = F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1
 
     def keys(shorter: Column) -> list[Column]:
         half = F.floor(shorter / 2).cast("int")
         return [F.xxhash64(F.lit("first"), shorter, F.call_function("substring_index", plain, F.lit(" "), half)),
                 F.xxhash64(F.lit("last"), shorter, F.call_function("substring_index", plain, F.lit(" "), -half))]
-    return F.when(size >= min_words, F.array(*keys(size), *keys(size - 1)))
+    return (lines.withColumn("plain", F.btrim(F.when(odd, F.regexp_replace(line, SPACES, " ")).otherwise(line)))
+            .withColumn("size", F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1)
+            .withColumn("halves", F.when(size >= min_words, F.array(*keys(size), *keys(size - 1))))
+            .drop("plain", "size"))
 
 
 # Kinds of variants: the line itself, one word left out, one word left open.
@@ -93,14 +117,15 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     """
     variants = (lines.select("rank", F.explode(_neighbourhood(F.col("ws"), F.col("first"), F.col("last"))).alias("v"))
                 .select("rank", "v.*"))
-    first = variants.groupBy("key").agg(*[
+    first = store(variants.groupBy("key").agg(*[
         F.min(F.when(F.col("kind") == kind, F.col("rank"))).alias(name)
         for kind, name in ((LINE, "line"), (WITHOUT, "without"), (OPEN, "open"))],
-        F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        F.count(F.lit(1)).alias("n")).where(F.col("n") > 1), "shared-variants")
     # Lines with the same word open differ in it; a line and one with a word more differ in that word.
     earlier = (F.when(F.col("kind") == LINE, F.col("without")).when(F.col("kind") == WITHOUT, F.col("line"))
                .otherwise(F.col("open")))
-    found = (variants.join(first, "key").select("rank", earlier.alias("earlier"))
+    found = (likely_among(variants, F.col("key"), first.select("key")).join(first, "key")
+             .select("rank", earlier.alias("earlier"))
              .where(F.col("earlier") < F.col("rank")).distinct())
     other = lines.select(F.col("rank").alias("earlier"), F.col("ws").alias("earlier_ws"))
     return (found.join(lines, "rank").join(other, "earlier")
@@ -120,27 +145,30 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", *, min
     docs = docs.drop("removed_lines")
     place = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     lines = docs.select(place.alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("no", "line"))
-    seen = store(lines.where(F.col("line").rlike(WORD)).select(
-        "doc", "no", F.xxhash64("line").alias("line"), _halves(F.col("line"), min_words).alias("halves")), "line-hashes")
+    seen = store(_with_halves(lines.where(F.col("line").rlike(WORD)), min_words).select(
+        "doc", "no", F.xxhash64("line").alias("line"), "halves"), "line-hashes")
     here = F.struct("doc", "no")
     distinct = store(seen.groupBy("line").agg(F.min(here).alias("place"), F.count(F.lit(1)).alias("n"),
                                               F.min("halves").alias("halves")), "distinct-lines")
     halves = distinct.select("place", F.posexplode("halves").alias("side", "half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("half")
-    suspects = store(halves.join(shared, "half", "left_semi").groupBy("place").agg(
+    shared = store(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("half"),
+                   "repeated-halves")
+    suspects = store(likely_among(halves, F.col("half"), shared).join(shared, "half", "left_semi").groupBy("place").agg(
         F.max(F.col("side") % 2 == 0).alias("first"), F.max(F.col("side") % 2 == 1).alias("last")), "shared-halves")
     ranked = store(ordered_scan(suspects, [], ["place.doc.no_key", "place.doc.key", "place.doc.text", "place.no"], position="rank"), "suspects")
     by_doc = ranked.groupBy("place.doc").agg(F.collect_list(F.struct("rank", "place.no", "first", "last")).alias("which"))
     suspect_lines = store(
-        docs.select(place.alias("doc"), F.col(text).alias("text")).join(by_doc, "doc").dropDuplicates(["doc"])
+        likely_among(docs.select(place.alias("doc"), F.col(text).alias("text")), F.xxhash64("doc"),
+                     ranked.select(F.xxhash64("place.doc").alias("doc"))).join(by_doc, "doc").dropDuplicates(["doc"])
         .select(F.inline("which"), F.split(F.col("text"), "\n").alias("lines"))
         .select("rank", "first", "last", words(F.get("lines", F.col("no"))).alias("ws")), "suspect-lines")
     near = near_repeats(suspect_lines).join(ranked, "rank").select("place", F.lit(True).alias("near"))
     repeated = (distinct.select("line", "place", "n").join(near, "place", "left")
                 .where((F.col("n") > 1) | F.col("near")).select("line", F.col("place").alias("first"), "near"))
-    gone = (seen.select("doc", "no", "line").join(repeated, "line")
-            .where(F.col("near") | (here != F.col("first")))
-            .groupBy("doc").agg(F.collect_set("no").alias("gone")))
+    # Stored, so that nothing of the search is held any more while the texts are shuffled.
+    gone = store(seen.select("doc", "no", "line").join(repeated, "line")
+                 .where(F.col("near") | (here != F.col("first")))
+                 .groupBy("doc").agg(F.collect_set("no").alias("gone")), "removed-lines")
     removed = F.col("__gone.gone")
     kept = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains(removed, i))
     return (docs.withColumn("__doc", place)

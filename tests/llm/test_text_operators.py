@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.llm.licenses import scan_licenses
-from rivulet.llm.line_dedup import dedup_lines
+from rivulet.llm.line_dedup import dedup_lines, likely_among
 from rivulet.llm.mixing import emit_mix, plan_mix
 from rivulet.llm.quality import clean_lines, repeated_words
 from rivulet.llm.sharding import shuffle_into_shards
@@ -74,6 +74,20 @@ def test_near_lines_agree_with_comparing_all_pairs(spark):
     assert [got[i] for i in range(len(lines))] == expected
 
 
+def test_texts_are_shuffled_when_the_search_for_repeats_is_over(spark):
+    got = dedup_lines(frame(spark, ["one two three four", "one two three five"]))
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert [r["removed_lines"] for r in got.orderBy("doc_id").collect()] == [0, 1]
+
+
+def test_rows_that_a_join_needs_pass_and_most_others_do_not(spark):
+    rows = spark.range(-20_000, 20_000).select("id", F.xxhash64("id").alias("hash"))
+    wanted = rows.where(F.col("id") % 40 == 0).select("hash")
+    passed = {r["id"] for r in likely_among(rows, F.col("hash"), wanted).collect()}
+    assert passed >= set(range(-20_000, 20_000, 40)) and len(passed) < 1_100
+    assert likely_among(rows, F.col("hash"), wanted.limit(0)).count() == 0
+
+
 def test_repeated_words_counts_every_word_in_a_repeated_window(spark):
     texts = ["a b c d e f a b c d e", "x x x x x x x", "a b c d", "a b c d e a b c d f"]
     df = frame(spark, texts).select("doc_id", repeated_words(words(F.col("text"))).alias("n")).orderBy("doc_id")
