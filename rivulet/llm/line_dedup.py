@@ -153,13 +153,14 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", *, min
     halves = distinct.select("place", F.posexplode("halves").alias("side", "half"))
     shared = store(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("half"),
                    "repeated-halves")
-    suspects = store(likely_among(halves, F.col("half"), shared).join(shared, "half", "left_semi").groupBy("place").agg(
+    # Not a semi join, which Spark would move to before the cheap filter.
+    suspects = store(likely_among(halves, F.col("half"), shared).join(shared, "half").groupBy("place").agg(
         F.max(F.col("side") % 2 == 0).alias("first"), F.max(F.col("side") % 2 == 1).alias("last")), "shared-halves")
     ranked = store(ordered_scan(suspects, [], ["place.doc.no_key", "place.doc.key", "place.doc.text", "place.no"], position="rank"), "suspects")
     by_doc = ranked.groupBy("place.doc").agg(F.collect_list(F.struct("rank", "place.no", "first", "last")).alias("which"))
     suspect_lines = store(
         likely_among(docs.select(place.alias("doc"), F.col(text).alias("text")), F.xxhash64("doc"),
-                     ranked.select(F.xxhash64("place.doc").alias("doc"))).join(by_doc, "doc").dropDuplicates(["doc"])
+                     ranked.select(F.xxhash64("place.doc").alias("doc"))).dropDuplicates(["doc"]).join(by_doc, "doc")
         .select(F.inline("which"), F.split(F.col("text"), "\n").alias("lines"))
         .select("rank", "first", "last", words(F.get("lines", F.col("no"))).alias("ws")), "suspect-lines")
     near = near_repeats(suspect_lines).join(ranked, "rank").select("place", F.lit(True).alias("near"))
