@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from rivulet.llm.memory import worker_memory
 from rivulet.session import read_table
 
 MARK = "▁"
@@ -194,7 +195,7 @@ def smallest_sums(choices: Sequence[tuple[int, Sequence[float]]], n: int) -> lis
 
 @lru_cache(maxsize=1)
 def load_lattice(model_file: str, n_best: int) -> PieceLattice:
-    """The lattice of a model; a worker keeps it, and the words it remembers, from task to task."""
+    """The lattice of a model; a worker keeps it from task to task."""
     return PieceLattice(SentencePieceProcessor(model_file=model_file), n_best)
 
 
@@ -218,6 +219,7 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", *, n_best: int
     @F.arrow_udf(ENCODED)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattice = load_lattice(SparkFiles.get(model), n_best)
+        lattice._known = worker_memory("pieces", SparkFiles.get(model), n_best)
 
         def row(value: str | None) -> tuple:
             if value is None:

@@ -12,13 +12,15 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass, field, replace
-from typing import Iterator
+from typing import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.memory import worker_memory
 from rivulet.llm.words import unit_draw, words
 from rivulet.session import read_table, store
 
@@ -30,8 +32,9 @@ REPORTING = frozenset(
     "llama palabra cita".split())
 # Words looked at on either side of a hit.
 CONTEXT = 3
-# Words remembered by a task; the memory starts afresh when it is full.
-REMEMBERED = 1_000_000
+# Words remembered by a worker; the memory starts afresh when it is full.
+REMEMBERED = 300_000
+ROWS_AT_ONCE = 500
 HITS = ["exact", "misspelled", "quoted"]
 
 
@@ -123,7 +126,7 @@ class ToxicityModel:
     weights: tuple[float, ...] = (-2.0, 0.0, 0.0)
 
 
-def count_hits(automaton: Automaton, own: frozenset[str], texts: pd.Series, memory: dict[str, int]) -> np.ndarray:
+def count_hits(automaton: Automaton, own: frozenset[str], texts: Sequence[str | None], memory: dict[str, int]) -> np.ndarray:
     """Exact, misspelled and quoted hits of every text. A quoted hit counts as nothing else."""
     counts = np.zeros((len(texts), len(HITS)))
     for row, text in enumerate(texts):
@@ -143,6 +146,15 @@ def count_hits(automaton: Automaton, own: frozenset[str], texts: pd.Series, memo
     return counts
 
 
+def batch_hits(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The hits of every text, in small parts, so that a batch of long texts is never held as Python strings at once."""
+    automaton, memory = Automaton(list(model.terms)), worker_memory("toxicity", model.terms, model.words)
+    for texts in batches:
+        for start in range(0, len(texts), ROWS_AT_ONCE):
+            counts = count_hits(automaton, model.words, texts[start:start + ROWS_AT_ONCE].to_pylist(), memory)
+            yield pa.array(list(counts), pa.list_(pa.float64()))
+
+
 def is_quoted(text: str, start: int, end: int) -> bool:
     """Whether the few words around a hit put it in quotation marks or attribute it to somebody."""
     before = text[max(0, start - 40):start].split()[-CONTEXT:]
@@ -240,11 +252,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = 10_000
 
 def hit_counts(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
     """Add the columns of ``HITS`` to every document."""
-    @F.pandas_udf("array<double>")
-    def hits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton, memory = Automaton(list(model.terms)), {}
-        for texts in batches:
-            yield pd.Series(list(count_hits(automaton, model.words, texts, memory)))
+    @F.arrow_udf("array<double>")
+    def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from batch_hits(model, batches)
 
     counted = docs.drop(*HITS).withColumn("__hits", hits(F.col(text)))
     return counted.withColumns({name: F.col("__hits")[i] for i, name in enumerate(HITS)}).drop("__hits")

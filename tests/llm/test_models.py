@@ -3,16 +3,19 @@
 from collections import Counter
 import os
 from itertools import product
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from rivulet.llm.memory import worker_memory
 from rivulet.llm.neighbours import ForestSettings, nearest_neighbours
 from rivulet.llm.pages import extract_main_text, main_text, page_lines, shared_lines
 from rivulet.llm.pieces import MARK, MODEL_FILE, PieceLattice, encode_texts, ship_model
-from rivulet.llm.toxicity import Automaton, score_toxicity, train_toxicity
+from rivulet.llm.toxicity import Automaton, ToxicityModel, batch_hits, score_toxicity, train_toxicity
 
 
 def test_page_lines_leave_out_furniture():
@@ -118,6 +121,25 @@ def test_toxicity_learns_terms_and_catches_misspellings(spark):
     assert [r["toxicity"] >= 0.5 for r in got.orderBy("i").collect()] == [True, True, False, False, False]
 
 
+def test_scoring_holds_a_small_part_of_a_batch():
+    texts = pa.array([None, "", *(f"dreadful {'-' * 6000} {i}" for i in range(5000))])
+    tracemalloc.start()
+    try:
+        hits = [row for part in batch_hits(ToxicityModel(("dreadful",)), iter([texts])) for row in part.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert hits == [[0, 0, 0]] * 2 + [[1, 0, 0]] * 5000
+    assert peak < texts.nbytes / 2
+
+
+def test_a_worker_remembers_for_one_operator_only():
+    first = worker_memory("first", 1)
+    first["word"] = 1
+    assert worker_memory("first", 1) is first and first
+    assert worker_memory("second") == {} and not first
+
+
 @pytest.fixture(scope="module")
 def lattice():
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
