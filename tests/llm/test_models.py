@@ -181,6 +181,33 @@ def test_every_segmentation_has_its_pieces(lattice, text):
             for i in ids.tolist()))
 
 
+def test_parts_gone_through_together_are_segmented_as_if_alone(lattice):
+    parts = [f"{MARK}{a}{b}" for a in ("", "the", "Over", "ñand", "xqz") for b in ("s", "there", "ing", "qqv", "ation")]
+    for part, (ids, score, loss) in zip(parts, lattice.best_ways(parts), strict=True):
+        (best, pieces), (second, _) = lattice.search(part, 2)
+        assert score == best and loss == pytest.approx(best - second)
+        assert loss < 1e-9 or np.frombuffer(ids, np.int32).tolist() == list(pieces)
+
+
+def test_few_parts_of_a_text_are_searched_alone(lattice, monkeypatch):
+    searched = []
+    search = PieceLattice.search
+    monkeypatch.setattr(PieceLattice, "search", lambda self, part, n: searched.append(part) or search(self, part, n))
+    words = ["".join(letters) for letters in product("bdgkm", "aeo", "lnrst", "iu", "fpx")]
+    assert lattice.decode(lattice.encode(" ".join(words))[0][1]) == " ".join(words)
+    assert len(searched) < len(words) / 10
+
+
+def test_parts_in_use_stay_remembered(lattice, monkeypatch):
+    monkeypatch.setattr("rivulet.llm.pieces.REMEMBERED", 8)
+    monkeypatch.setattr(lattice, "_known", {})
+    texts = [f"often {word}" for word in ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")]
+    alone = [lattice.encode(text)[0][1].tolist() for text in texts]
+    known = lattice._known["recent"] | lattice._known["older"]
+    assert f"{MARK}often" in known and f"{MARK}one" not in known and len(known) <= 8
+    assert [found[0][1].tolist() for found in lattice.encode_all(texts)] == alone
+
+
 def test_documents_get_the_pieces_of_their_second_best_segmentation(spark, lattice):
     row = encode_texts(spark.createDataFrame([("over there",)], "text string"), ship_model(spark)).first()
     assert len(row["scores"]) == 2 and len(row["other_pieces"]) == 1 and row["other_pieces"][0] != row["pieces"]
