threshold_batches: split each text line once, with a faster pattern

Symptom: threshold_batches spent half of its CPU time on splitting lines into words.
Evidence: the split stood several times in the expression for case-keeping words, and Spark ran it for each; the stage that reads the lines took 22 s of task time for 70,000 lines.
Fix: the split stands in the expression once, and all word jobs use Java's own name for the set of separators, which it matches faster than the same set spelled out.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 886 -> 412 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 10.79 GB, longest task 46 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4296 -> 1175 s, shuffle 4.19 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 52.99 -> 66.15 GB, longest task 136 -> 15 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 1 GB of input CPU 986 -> 419 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 10.79 GB, longest task 51 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that separate words: anything but ASCII letters, digits and '_'.
-WORD_SEPARATORS = "[^A-Za-z0-9_]+"
+# Characters that separate words: anything but ASCII letters, digits and '_'. Java matches its own name for this
+# class several times faster than the same set spelled out.
+WORD_SEPARATORS = r"\W+"
+SEPARATORS_ONLY = rf"\A{WORD_SEPARATORS}\z"
 COMMA = ","
 
 MODES = ("lower", "keep_case", "comma")
@@ -67,7 +69,10 @@ def tokens(text: Column, mode: str) -> Column:
         parts = F.split(F.lower(text), WORD_SEPARATORS, -1)
         return F.filter(parts, lambda t: t != F.lit(""))
     if mode == "keep_case":
-        return split_trimmed(text, WORD_SEPARATORS)
+        # Separators are split off in whole runs, so a token behind the first is empty only at the end of the line.
+        # The split stands here once: Spark would run it again for every further use.
+        words = F.filter(F.split(text, WORD_SEPARATORS, -1), lambda t, i: (t != F.lit("")) | (i == 0))
+        return F.when(text.rlike(SEPARATORS_ONLY), F.array().cast("array<string>")).otherwise(words)
     if mode == "comma":
         return split_trimmed(text, COMMA)
     raise ValueError(f"unknown tokenizing mode {mode!r}; expected one of {MODES}")

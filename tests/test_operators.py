@@ -96,6 +96,13 @@ def test_tokenizer_modes(spark):
     assert [r.l for r in got] == [["a", "b"], [], [], ["hi", "there"], ["caf", "x", "to", "to"]]
 
 
+def test_words_come_from_one_split_of_the_line(spark):
+    df = spark.createDataFrame([(None,), ("",), (" !\n",), ("!a",), ("a !",), ("_1\u00a0\U0001f600b--C",)], "line string")
+    got = df.select(tokens(F.col("line"), "keep_case").alias("words"))
+    assert got._jdf.queryExecution().analyzed().toString().count("split(") == 1
+    assert [r.words for r in got.collect()] == [None, [""], [], ["", "a"], ["a"], ["_1", "b", "C"]]
+
+
 def test_top_k_is_exact_with_buckets(spark):
     rows = [("d", f"w{i}", c) for i, c in enumerate([5, 9, 9, 1, 7, 3, 9, 2])]
     df = spark.createDataFrame(rows, "day string, word string, n long")
