threshold_batches: keep ordered lines for both tables, not every word

Symptom: after the words were cut into batches, each word was held in memory as a row of its own and read three times.
Evidence: for 70,000 lines with 6.9 million words, ordering the lines and holding the words took 9 s of task time and writing them another 5 s.
Fix: the ordered lines are held instead, and each table takes its words from them while it is written. The number of the next batch comes from the lines too.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 886 -> 412 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 10.79 GB, longest task 46 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4296 -> 1175 s, shuffle 4.19 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 52.99 -> 66.15 GB, longest task 136 -> 15 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 1 GB of input CPU 986 -> 419 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 10.79 GB, longest task 51 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from rivulet.operators.sequence import Running, ordered_scan
 
 
+def place_items(df: DataFrame, order: Sequence[str | Column], items: str) -> DataFrame:
+    """Add ``_end``: how many elements the arrays in ``items`` hold up to and with this row, in ``order``."""
+    return ordered_scan(df, [], order, running=[Running("_end", "sum", F.size(items))])
+
+
 def threshold_batches(df: DataFrame, order: Sequence[str | Column], size: int, items: str) -> DataFrame:
     """Cut the elements of the arrays in ``items``, taken in ``order``, into batches of ``size``.
 
     Only the rows are brought into order, not their elements. Each element becomes a row with the other
     columns, its place in the array (``pos``), the element (``item``), ``batch_no`` (its place among all
     elements div ``size``) and ``released``: true for batches of ``size``; the last, shorter one is pending.
+    Rows that come from :func:`place_items` are not brought into order again.
     """
-    placed = ordered_scan(df, [], order, running=[Running("_end", "sum", F.size(items))])
+    placed = df if "_end" in df.columns else place_items(df, order, items)
     total = df.agg(F.sum(F.size(items))).first()[0] or 0
     place = F.col("_end") - F.size(items) + F.col("pos")
     return (placed.select("*", F.posexplode(items).alias("pos", "item"))

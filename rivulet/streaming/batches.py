@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.batches import threshold_batches
+from rivulet.operators.batches import place_items, threshold_batches
 from rivulet.streaming.jobs import each_batch, run_query
 from rivulet.streaming.tables import BatchLog, Snapshot
 
@@ -35,14 +35,17 @@ def run_threshold_batches(rows: DataFrame, order: Sequence[str], size: int, item
         following = number[0] if number else 0
         left = held.where("released IS NOT NULL").select(*columns, F.array("item").alias(items), F.col("pos").alias("_first"))
         waiting = batch.withColumn("_first", F.lit(0)).withColumn("_new", F.lit(1)).unionByName(left.withColumn("_new", F.lit(0)))
-        cut = threshold_batches(waiting, ["_new", *order, "_first"], size, items).select(
+        # Rows are far fewer than their elements, so the rows are what is kept for the two tables.
+        by = ["_new", *order, "_first"]
+        placed = place_items(waiting, by, items).persist()
+        cut = threshold_batches(placed, by, size, items).select(
             *columns, (F.col("_first") + F.col("pos")).alias("pos"), "item",
-            (F.col("batch_no") + following).alias("batch_no"), "released").persist()
+            (F.col("batch_no") + following).alias("batch_no"), "released")
         done.write(batch_id, cut.where("released"))
-        following = cut.where("released").agg(F.max("batch_no") + 1).first()[0] or following
+        following += (placed.agg(F.max("_end")).first()[0] or 0) // size
         pending.write(batch_id, cut.where("NOT released").unionByName(
             spark.createDataFrame([(following,)], "batch_no long"), allowMissingColumns=True))
-        cut.unpersist()
+        placed.unpersist()
 
     run_query(rows.writeStream.foreachBatch(each_batch(write)), f"{out_dir}/checkpoint", available_now, "10 seconds")
     return done.read().unionByName(pending.read().where("released IS NOT NULL"))

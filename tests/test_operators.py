@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import tokens
 from rivulet.operators.aggregates import top_k_per_group
+from rivulet.operators.batches import place_items, threshold_batches
 from rivulet.operators.dedup import keep_with_ttl
 from rivulet.operators.joins import latest_version_before, pair_once
 from rivulet.operators.patterns import next_match
@@ -150,6 +151,19 @@ def test_keep_with_ttl_computes_its_input_a_fixed_number_of_times(spark):
     assert reads.value <= 3 * len(rows)
 
 
+def test_placed_rows_are_cut_without_computing_them_again(spark, tiny_chunks):
+    rows = [(n, [f"w{n}{k}" for k in range(n % 3)]) for n in range(12)] + [(12, None)]
+    df, reads = spark.createDataFrame(rows, "n long, words array<string>"), spark.sparkContext.accumulator(0)
+    placed = place_items(counted(df, reads), ["n"], "words").persist()
+    assert placed.agg(F.max("_end")).first()[0] == 12
+    before = reads.value
+    got = threshold_batches(placed, ["n"], 5, "words").orderBy("n", "pos").collect()
+    placed.unpersist()
+    assert reads.value == before
+    assert [(r["item"], r["batch_no"], r["released"]) for r in got] == [
+        (word, k // 5, k < 10) for k, word in enumerate(w for _, words in rows for w in words or [])]
+
+
 @pytest.mark.parametrize("query, want", [
     ("page_transitions", [(1, 2, 50, 1), (2, 1, 49, 1)]),
     ("app_sessions_per_day", [("app", date(1970, 1, 1), 21, 99_000 / 21)]),
