@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.keys import visit_key
@@ -258,15 +258,19 @@ SELECT visit_date, CAST(rank AS INTEGER) AS rank, page_id, uv FROM (
 """
 
 
-def visits_in_sessions(spark: SparkSession, data_dir: str, detail: str) -> DataFrame:
-    """First sightings of all visits with a user, each with its column ``detail`` and the start of its session."""
+def visits_in_sessions(spark: SparkSession, data_dir: str, detail: str = "page_id", tie: Sequence[str] = ("arrival_ms",),
+                       latest: dict[str, Column] | None = None) -> DataFrame:
+    """First sightings of all visits with a user, each with its column ``detail`` and the start of its session.
+
+    ``latest`` adds values of the user's earlier visits, taken in the order of ``event_ms`` and ``tie``.
+    """
     order = ["arrival_ms", *VISIT_TIE_ORDER]
     # Columns of the order behind the last one in use cannot change what is taken.
     order = order[:max(order.index("user_id"), order.index(detail)) + 1]
     df = visits(spark, data_dir).where(F.col("user_id").isNotNull()).select("visit_id", *order)
     once = store(first_per_key(df, "visit_id", order).select("user_id", "event_ms", "arrival_ms", "visit_id", detail),
                  "first-sightings")
-    return assign_sessions(once, ["user_id"], "event_ms", SESSION_GAP_MS, tie=["arrival_ms"])
+    return assign_sessions(once, ["user_id"], "event_ms", SESSION_GAP_MS, tie, latest)
 
 
 def app_sessions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,11 +295,11 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Visits without a page take part in splitting the sessions only.
     """
-    paged = store(visits_in_sessions(spark, data_dir, "page_id").where(F.col("page_id").isNotNull()), "visits-in-sessions")
-    steps = ordered_scan(paged, ["user_id"], ["event_ms", "arrival_ms", "visit_id"],
-                         lags={"from_page": "page_id", "from_session": "session_start"})
-    return (steps.where(F.col("from_session") == F.col("session_start"))
-            .groupBy("from_page", F.col("page_id").alias("to_page"))
+    paged = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "event_ms"))
+    steps = visits_in_sessions(spark, data_dir, "page_id", ["arrival_ms", "visit_id"], {"before": paged})
+    # Visits of earlier sessions lie before the start of this one.
+    return (steps.where(F.col("page_id").isNotNull() & (F.col("before.event_ms") >= F.col("session_start")))
+            .groupBy(F.col("before.page_id").alias("from_page"), F.col("page_id").alias("to_page"))
             .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("user_id").alias("users")))
 
 

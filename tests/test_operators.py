@@ -104,6 +104,39 @@ def test_words_come_from_one_split_of_the_line(spark):
     assert [r.words for r in got.collect()] == [None, [""], [], ["", "a"], ["a"], ["_1", "b", "C"]]
 
 
+def test_latest_value_is_found_across_ranges(spark, tiny_chunks):
+    # A value is followed by up to 70 rows without one, which is more than a range holds.
+    rows = [("hot", i, i if i in (3, 4, 80, 81) else None) for i in range(150)] + [("small", 0, None), ("small", 1, 7), ("small", 2, None)]
+    df = spark.createDataFrame(rows, "key string, at long, value long")
+    for keys in (["key"], []):
+        got = ordered_scan(df, keys, ["at", "key"], latest={"before": F.col("value")}).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            earlier = [(at, key, v) for key, at, v in rows if v is not None and (not keys or key == r.key) and (at, key) < (r.at, r.key)]
+            assert r.before == (max(earlier)[2] if earlier else None)
+
+
+def test_page_moves_skip_visits_without_a_page(spark, monkeypatch):
+    # Every third visit has no page, and every tenth comes after a pause that ends the session.
+    pages, at, moves, before = [None if i % 3 == 1 else i % 4 for i in range(200)], [], {}, None
+    for i, page in enumerate(pages):
+        at.append(1000 * i + (i // 10) * visits.SESSION_GAP_MS)
+        before = None if i % 10 == 0 else before
+        if page is not None:
+            if before is not None:
+                moves[before, page] = moves.get((before, page), 0) + 1
+            before = page
+    rows = [(f"v{i}", "20260301", page, "u", "url", "app", at[i], at[i], 5) for i, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "visit_id string, visit_date string, page_id int, user_id string, url string, "
+                                        "app_id string, event_ms long, arrival_ms long, dwell_ms long")
+    stored, store = [], visits.store
+    monkeypatch.setattr(visits, "visits", lambda *_: table)
+    monkeypatch.setattr(visits, "store", lambda df, name: stored.append(name) or store(df, name))
+    got = visits.page_transitions(spark, "").collect()
+    assert {(r.from_page, r.to_page): r.moves for r in got} == moves and {r.users for r in got} == {1}
+    assert stored == ["first-sightings"]
+
+
 def test_top_k_is_exact_with_buckets(spark):
     rows = [("d", f"w{i}", c) for i, c in enumerate([5, 9, 9, 1, 7, 3, 9, 2])]
     df = spark.createDataFrame(rows, "day string, word string, n long")
