order_pair_once: split each order line once for its fields

Symptom: most of order_pair_once's CPU time went into reading 230,568 short order lines.
Evidence: dropping empty fields at the end took several splits of the line, and Spark repeated them all wherever a check looks at a field; the stage that reads the lines took 5 s of task time.
Fix: delimiters at the end of a line are cut off first, so one split gives the fields. Delimiters given as a pattern are handled as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 359 -> 335 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.89 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 808 -> 672 s, shuffle 1.05 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 22.85 -> 17.20 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 398 -> 352 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.89 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -13,6 +13,8 @@ Three modes are supported:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def split_trimmed(text: Column, pattern: str) -> Column:
     An empty string gives one empty token; a string made only of separators
     gives no token. Everything else, leading empty tokens included, is kept.
     """
+    if len(pattern) == 1 and re.escape(pattern) == pattern:
+        # Without the separators at its end, a line needs one split and no search for the last token.
+        kept = F.rtrim(text, F.lit(pattern))
+        return (F.when(kept != F.lit(""), F.split(kept, pattern, -1))
+                .when(text == F.lit(""), F.array(F.lit(""))).when(text != F.lit(""), F.array().cast("array<string>")))
     return trim_trailing_empty(F.split(text, pattern, -1), text)
 
 

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.functions.parse import delimited_fields
 from rivulet.functions.text import tokens
 from rivulet.operators.aggregates import top_k_per_group
 from rivulet.operators.batches import place_items, threshold_batches
@@ -104,6 +105,15 @@ def test_words_come_from_one_split_of_the_line(spark):
     assert [r.words for r in got.collect()] == [None, [""], [], ["", "a"], ["a"], ["_1", "b", "C"]]
 
 
+def test_fields_come_from_one_split_of_the_line(spark):
+    df = spark.createDataFrame([(None,), ("",), (",,",), (",a",), ("1, b,,c ,,",), ("x;y,",)], "line string")
+    got = df.select(delimited_fields(F.col("line")).alias("fields"))
+    assert got._jdf.queryExecution().analyzed().toString().count("split(") == 1
+    got = df.select(delimited_fields(F.col("line")).alias("fields"), delimited_fields(F.col("line"), "[;,]").alias("either"))
+    assert [r.fields for r in got.collect()] == [None, [""], [], ["", "a"], ["1", " b", "", "c "], ["x;y"]]
+    assert [r.either for r in got.collect()] == [None, [""], [], ["", "a"], ["1", " b", "", "c "], ["x", "y"]]
+
+
 def test_latest_value_is_found_across_ranges(spark, tiny_chunks):
     # A value is followed by up to 70 rows without one, which is more than a range holds.
     rows = [("hot", i, i if i in (3, 4, 80, 81) else None) for i in range(150)] + [("small", 0, None), ("small", 1, 7), ("small", 2, None)]
